@@ -17,7 +17,7 @@ from basketry.session import sized_broadcast
 
 def split_prefix(itemsets: DataFrame, items: str = "items", prefix: str = "prefix", last: str = "last") -> DataFrame:
     """Add ``prefix`` (all but the last item) and ``last``; level one has an empty prefix."""
-    return itemsets.withColumn(prefix, F.slice(items, 1, F.size(items) - 1)).withColumn(
+    return itemsets.withColumn(prefix, F.slice(items, 1, F.greatest(F.size(items) - 1, F.lit(0)))).withColumn(
         last, F.element_at(items, -1)
     )
 

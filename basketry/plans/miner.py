@@ -36,7 +36,6 @@ from basketry.functions import canonical
 from basketry.operators.candidates import generate_candidates
 from basketry.operators.support import (
     Threshold,
-    basket_thresholds,
     candidate_support,
     filter_support,
     item_support,
@@ -62,6 +61,8 @@ class MiningResult:
     candidate_rows: dict[int, int] = field(default_factory=dict)
     min_support: int | DataFrame | None = None
     baskets: DataFrame | None = None
+    n_baskets: int | None = None
+    basket_counts: DataFrame | None = None
 
 
 def _level_schema(by_fields: list[T.StructField], element: T.DataType, with_support: bool) -> T.StructType:
@@ -121,13 +122,22 @@ def mine_itemsets(baskets: DataFrame, min_support: Threshold, max_k: int | None
     cand_schema = _level_schema(by_fields, element, False)
 
     raw = baskets.select(*by, F.col(items).alias("items"))
-    threshold = basket_thresholds(raw, min_support, by)
-    groups = None
-    if isinstance(threshold, DataFrame):
-        threshold = materialize(threshold, "thresholds")
-        groups = threshold.count()
-
     folded = materialize(fold_baskets(raw, by), "baskets")
+    counts_by = folded.groupBy(*by).agg(F.sum("w").cast("bigint").alias("n"))
+    groups = None
+    if by:
+        counts_by = materialize(counts_by, "basket_counts")
+        groups = counts_by.count()
+        n_baskets = None
+    else:
+        row = counts_by.first()
+        n_baskets = int(row["n"]) if row is not None and row["n"] is not None else 0
+    if not callable(min_support):
+        threshold: int | DataFrame = int(min_support)
+    elif by:
+        threshold = counts_by.select(*by, min_support(F.col("n")).cast("bigint").alias("min_support"))
+    else:
+        threshold = int(spark.range(1).select(min_support(F.lit(n_baskets).cast("bigint"))).first()[0])
     if level_one == "occurrences":
         counts = item_support(raw, by, count="occurrences")
     else:
@@ -135,7 +145,8 @@ def mine_itemsets(baskets: DataFrame, min_support: Threshold, max_k: int | None
     level1 = filter_support(counts, threshold, by, groups=groups)
     level1 = level1.select(*by, F.lit(1).alias("k"), F.array("item").alias("items"), "support")
     level1 = materialize(level1, "level1")
-    result = MiningResult(itemsets=level1, candidates=spark.createDataFrame([], cand_schema), min_support=threshold)
+    result = MiningResult(itemsets=level1, candidates=spark.createDataFrame([], cand_schema), min_support=threshold,
+                          n_baskets=n_baskets, basket_counts=counts_by)
     result.levels[1] = level1
     result.level_rows[1] = level1.count()
 
