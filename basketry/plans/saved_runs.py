@@ -125,22 +125,28 @@ def folded_prepared(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(fold_baskets(prepared_baskets(spark, folder).select("items")), "prepared")
 
 
-def support_of_sets(folded: DataFrame, sets: DataFrame) -> DataFrame:
-    """``(items, support)`` for the distinct canonical ``items`` of ``sets`` found in any basket.
+def sets_in_baskets(baskets: DataFrame, sets: DataFrame, carry: list[str]) -> DataFrame:
+    """``(carry..., items)``: one row per basket and distinct canonical set of ``sets`` it contains.
 
-    Each distinct set is counted once whatever number of runs holds it; sets are grouped
-    by size, one containment join per size.
+    Sets are grouped by size, one containment join per size (a handful of sizes); each
+    distinct set is matched once whatever number of runs holds it.
     """
     distinct_sets = materialize(sets.select(canonical(F.col("items")).alias("items")).distinct(), "sets")
     sizes = sorted(r[0] for r in distinct_sets.select(F.size("items")).distinct().collect() if r[0] > 0)
-    counted = None
+    found = None
     for k in sizes:
         of_size = distinct_sets.where(F.size("items") == k)
-        part = candidate_support(folded, of_size, k, weight="w", n_candidates=of_size.count())
-        counted = part if counted is None else counted.unionByName(part)
-    if counted is None:
-        return distinct_sets.select("items", F.lit(0).cast("bigint").alias("support")).where(F.lit(False))
-    return counted
+        part = contained_candidates(baskets, of_size, k, carry=carry, n_candidates=of_size.count())
+        found = part if found is None else found.unionByName(part)
+    if found is None:
+        return baskets.select(*carry, "items").where(F.lit(False))
+    return found
+
+
+def support_of_sets(folded: DataFrame, sets: DataFrame) -> DataFrame:
+    """``(items, support)`` for the distinct canonical ``items`` of ``sets`` found in any basket."""
+    hits = sets_in_baskets(folded, sets, carry=["w"])
+    return hits.groupBy("items").agg(F.sum("w").cast("bigint").alias("support"))
 
 
 def _prepared_threshold(spark: SparkSession, folder: str, folded: DataFrame) -> int:
@@ -164,11 +170,10 @@ def saved_candidate_support(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def match_saved_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per run, saved candidate triple and prepared basket containing it."""
+    """One row per run, saved C3 candidate set and prepared basket containing all its items."""
     baskets = prepared_baskets(spark, folder).select("file_name", "line_no", canonical(F.col("items")).alias("items"))
     cands = materialize(saved_candidate_sets(spark, folder), "candidates")
-    distinct = cands.select("items").distinct()
-    hits = contained_candidates(baskets, distinct, 3, carry=["file_name", "line_no"], n_candidates=distinct.count())
+    hits = sets_in_baskets(baskets, cands, carry=["file_name", "line_no"])
     return cands.join(hits, "items").select("run_id", "items", "file_name", "line_no")
 
 
