@@ -161,7 +161,8 @@ def write_itemset_folders(spark: SparkSession, folder: str) -> DataFrame:
     table = f"{root}/table"
     lines = result.itemsets.select("k", item_line(F.col("items"), F.col("support")).alias("line"))
     lines.write.partitionBy("k").parquet(table)
-    back = spark.read.parquet(table)
+    # The schema is given, so that a run that found nothing reads back as an empty table.
+    back = spark.read.schema("line string, k int").parquet(table)
     return back.select(F.col("k").cast("int").alias("k"), "line")
 
 
