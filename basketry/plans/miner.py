@@ -84,15 +84,33 @@ def fold_baskets(baskets: DataFrame, by: Sequence[str] = (), items: str = "items
     return canon.groupBy(*by, "items").agg(F.count(F.lit(1)).alias("w"))
 
 
+#: Largest number of distinct frequent items that trimming inlines into the task's
+#: expression as a hash set (a few bytes each, so at most a few MB per task). Above it,
+#: trimming joins the exploded baskets with the frequent items instead.
+INLINE_ITEM_LIMIT = 100_000
+
+
 def trim_baskets(folded: DataFrame, frequent_items: DataFrame, n_frequent: int, by: Sequence[str] = (),
                  min_size: int = 2) -> DataFrame:
     """Drop every item that is not in ``frequent_items`` (``by..., item``) from folded baskets.
 
-    Each folded basket gets a row id (stable, since the input is a written table), is
-    exploded, semi-joined with the frequent items and regrouped on its id; baskets left
-    with fewer than ``min_size`` items are dropped and equal results are folded again.
+    When at most :data:`INLINE_ITEM_LIMIT` items are frequent (``n_frequent`` is their
+    counted number), the distinct frequent items are inlined as a hash set and each basket
+    is filtered in place: a narrow, per-row step with no shuffle before the re-fold. With
+    groups the set is the union over the groups; an item kept in a group where it is not
+    frequent cannot reach that group's threshold in any itemset, so results are the same.
+
+    Above the limit each folded basket gets a row id (stable, since the input is a written
+    table), is exploded, semi-joined with the frequent items and regrouped on its id.
+    Either way, baskets left with fewer than ``min_size`` items are dropped and equal
+    results are folded again.
     """
     by = list(by)
+    if n_frequent <= INLINE_ITEM_LIMIT:
+        values = [row[0] for row in frequent_items.select("item").distinct().collect()]
+        kept = folded.select(*by, F.filter("items", lambda x: x.isin(values)).alias("items"), "w")
+        kept = kept.where(F.size("items") >= min_size)
+        return kept.groupBy(*by, "items").agg(F.sum("w").alias("w"))
     ided = folded.withColumn("_bid", F.monotonically_increasing_id())
     exploded = ided.select(*by, "_bid", "w", F.explode("items").alias("item"))
     kept = exploded.join(sized_broadcast(frequent_items.select(*by, "item"), n_frequent), on=[*by, "item"],

@@ -116,3 +116,13 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark):
     counted = candidate_support(result.baskets, result.candidate_levels[3], 3, weight="w")
     plan = counted._jdf.queryExecution().executedPlan().toString()
     assert "Cartesian" not in plan and "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_join_trim_path_gives_the_same_itemsets(spark, monkeypatch):
+    import basketry.plans.miner as miner
+
+    rng = random.Random(4)
+    baskets = [[rng.randrange(20) for _ in range(rng.randrange(0, 8))] for _ in range(200)]
+    df = spark.createDataFrame([(b,) for b in baskets], "items array<bigint>")
+    monkeypatch.setattr(miner, "INLINE_ITEM_LIMIT", 0)
+    assert _found(mine_itemsets(df, 5, max_k=3)) == brute_force(baskets, 5, 3)
