@@ -13,8 +13,9 @@ arrive for it, and the watermark never drops an on-time row.
 
 Every query keeps its progress and state in its checkpoint folder, so a query restarted
 after a stop resumes from the last committed micro-batch without losing or doubling rows.
-Sinks written with ``foreachBatch`` overwrite one folder per batch id, so a batch that is
-replayed after a failure replaces its own output.
+Sinks written with ``foreachBatch`` write one folder per batch id and skip a batch whose
+folder is already committed, so a batch replayed after a failure is not written twice;
+the readers of those folders also tolerate a repeated batch.
 
 A finite replay leaves the newest days open when its input ends; the ``finish_*``
 functions close them in batch from the same source files, which the stream has by then
@@ -32,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketry.operators.baskets import build_baskets, expand_subsets
 from basketry.plans.purchases import BASKET_KEY, day_threshold, mine_day_baskets
+from basketry.sources.tables import path_exists
 
 #: Days after its purchase day from which a loaded row is late.
 LATE_AFTER_DAYS = 15
@@ -90,11 +92,25 @@ def _start(writer, checkpoint: str, trigger_once: bool) -> StreamingQuery:
     return writer.start()
 
 
+def write_batch_once(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Write ``df`` as Parquet to ``path`` unless a committed write is already there.
+
+    A micro-batch replayed after a failure finds its committed output and skips it;
+    nothing already written is deleted.
+    """
+    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
 def _per_batch_sink(folder: str, build: Callable[[DataFrame, int], DataFrame]):
     """A ``foreachBatch`` function writing ``build(batch, id)`` to ``folder/batch_id=<id>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        build(batch, batch_id).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        write_batch_once(build(batch, batch_id), f"{folder}/batch_id={batch_id}")
 
     return write
 
@@ -178,9 +194,9 @@ def start_daily_pairs(rows: DataFrame, out: str, checkpoint: str, trigger_once:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        day_pairs(batch).write.mode("overwrite").parquet(f"{out}/pairs/batch_id={batch_id}")
+        write_batch_once(day_pairs(batch), f"{out}/pairs/batch_id={batch_id}")
         days = batch.groupBy("t_dat").agg(F.count(F.lit(1)).alias("n_baskets"))
-        days.write.mode("overwrite").parquet(f"{out}/days/batch_id={batch_id}")
+        write_batch_once(days, f"{out}/days/batch_id={batch_id}")
         batch.unpersist()
 
     writer = closed_day_baskets(rows, distinct=True).writeStream.outputMode("append").foreachBatch(write)
@@ -189,7 +205,7 @@ def start_daily_pairs(rows: DataFrame, out: str, checkpoint: str, trigger_once:
 
 def finish_daily_pairs(spark: SparkSession, out: str, source: DataFrame) -> DataFrame:
     """The emitted daily pairs plus those of the days still open at the end of a replay."""
-    emitted = spark.read.parquet(f"{out}/pairs").select("t_dat", "items", "support")
+    emitted = spark.read.parquet(f"{out}/pairs").select("t_dat", "items", "support").dropDuplicates(["t_dat", "items"])
     last = _last_closed_day(spark.read.parquet(f"{out}/days"))
     open_baskets = build_baskets(_open_rows(source, last), BASKET_KEY, item="article_id", distinct=True)
     return emitted.unionByName(day_pairs(open_baskets).select("t_dat", "items", "support"))
@@ -228,14 +244,16 @@ def start_recent_pairs(rows: DataFrame, out: str, checkpoint: str, trigger_once:
                        report_every_batch: bool = True) -> StreamingQuery:
     """Keep the window rows in ``out/rows`` and, after every batch, the window's itemsets
     in ``out/report/batch_id=<id>`` (the report of the latest batch is the current one).
+
+    Rows are written partitioned by day, so the report reads only the window's days.
     """
     spark = rows.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/rows/batch_id={batch_id}")
+        write_batch_once(batch, f"{out}/rows/batch_id={batch_id}", partition_by=("t_dat",))
         if report_every_batch:
             current = spark.read.parquet(f"{out}/rows").select(*BASKET_KEY, "article_id")
-            window_itemsets(current).write.mode("overwrite").parquet(f"{out}/report/batch_id={batch_id}")
+            write_batch_once(window_itemsets(current), f"{out}/report/batch_id={batch_id}")
 
     writer = recent_rows(rows).writeStream.outputMode("append").foreachBatch(write)
     return _start(writer, checkpoint, trigger_once)
