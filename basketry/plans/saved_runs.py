@@ -262,7 +262,8 @@ def advance_one_level(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("run_id", "items", "support")
 
 
-def resume_stopped_run(spark: SparkSession, folder: str, max_k: int = RESUME_MAX_K) -> DataFrame:
+def resume_stopped_run(spark: SparkSession, folder: str, max_k: int = RESUME_MAX_K,
+                       min_support: int = REFERENCE_MIN_SUPPORT) -> DataFrame:
     """Finish every saved run from its last complete level up to itemsets of ``max_k`` items.
 
     For the next size, a run's candidates come from its saved top level or from the level
@@ -283,7 +284,7 @@ def resume_stopped_run(spark: SparkSession, folder: str, max_k: int = RESUME_MAX
         if cands.count() == 0:
             found_prev = None
             continue
-        found = materialize(count_run_candidates(folded, cands, k, REFERENCE_MIN_SUPPORT), f"resume-l{k}")
+        found = materialize(count_run_candidates(folded, cands, k, min_support), f"resume-l{k}")
         write_run_folders(cands.withColumn("k", F.lit(k)), root, "C", with_support=False, mode="append")
         write_run_folders(found, root, "K", with_support=True, mode="append")
         found_levels.append(found)
