@@ -28,7 +28,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,9 +85,29 @@ def fold_baskets(baskets: DataFrame, by: Sequence[str] = (), items: str = "items
 
 
 #: Largest number of distinct frequent items that trimming inlines into the task's
-#: expression as a hash set (a few bytes each, so at most a few MB per task). Above it,
-#: trimming joins the exploded baskets with the frequent items instead.
-INLINE_ITEM_LIMIT = 100_000
+#: expression as a hash set (a few bytes each). Above it, trimming joins the exploded
+#: baskets with the frequent items instead.
+INLINE_ITEM_LIMIT = 10_000
+
+
+def _sql_literal(value) -> str | None:
+    """``value`` as a Spark SQL literal, for integers and strings; None for other types."""
+    if isinstance(value, bool):
+        return None
+    if isinstance(value, int):
+        return str(value)
+    if isinstance(value, str):
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n").replace("\r", "\\r")
+        return f"'{escaped}'"
+    return None
+
+
+def _keep_items_in(values: list, items: str = "items") -> Column | None:
+    """``filter(items, x -> x IN (values))`` built as one SQL expression (one call, not one per value)."""
+    literals = [_sql_literal(v) for v in values]
+    if not literals or any(lit is None for lit in literals):
+        return None
+    return F.expr(f"filter({items}, x -> x IN ({', '.join(literals)}))")
 
 
 def trim_baskets(folded: DataFrame, frequent_items: DataFrame, n_frequent: int, by: Sequence[str] = (),
@@ -108,9 +128,10 @@ def trim_baskets(folded: DataFrame, frequent_items: DataFrame, n_frequent: int,
     by = list(by)
     if n_frequent <= INLINE_ITEM_LIMIT:
         values = [row[0] for row in frequent_items.select("item").distinct().collect()]
-        kept = folded.select(*by, F.filter("items", lambda x: x.isin(values)).alias("items"), "w")
-        kept = kept.where(F.size("items") >= min_size)
-        return kept.groupBy(*by, "items").agg(F.sum("w").alias("w"))
+        keep = _keep_items_in(values)
+        if keep is not None:
+            kept = folded.select(*by, keep.alias("items"), "w").where(F.size("items") >= min_size)
+            return kept.groupBy(*by, "items").agg(F.sum("w").alias("w"))
     ided = folded.withColumn("_bid", F.monotonically_increasing_id())
     exploded = ided.select(*by, "_bid", "w", F.explode("items").alias("item"))
     kept = exploded.join(sized_broadcast(frequent_items.select(*by, "item"), n_frequent), on=[*by, "item"],

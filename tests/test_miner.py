@@ -126,3 +126,12 @@ def test_join_trim_path_gives_the_same_itemsets(spark, monkeypatch):
     df = spark.createDataFrame([(b,) for b in baskets], "items array<bigint>")
     monkeypatch.setattr(miner, "INLINE_ITEM_LIMIT", 0)
     assert _found(mine_itemsets(df, 5, max_k=3)) == brute_force(baskets, 5, 3)
+
+
+def test_inline_trim_with_awkward_string_items(spark):
+    # Made-up item names with quotes, backslashes, line breaks, blanks and non-ASCII letters.
+    names = ["it's", "back\\slash", "two\nlines", " padded ", "Crêpe", "x"]
+    baskets = [[names[0], names[1], names[2]], [names[0], names[1], names[3]], [names[0], names[1], names[4]],
+               [names[2], names[3]], [names[5]]]
+    df = spark.createDataFrame([(b,) for b in baskets], "items array<string>")
+    assert _found(mine_itemsets(df, 2, max_k=3)) == brute_force(baskets, 2, 3)
