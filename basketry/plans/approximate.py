@@ -20,7 +20,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.operators.baskets import build_baskets
 from basketry.operators.sketches import heavy_hitters, sample_by_key
+from basketry.plans.miner import mine_itemsets
 from basketry.plans.purchases import BASKET_KEY, DAY_BASKET_DIVISOR, day_threshold, mine_day_baskets, purchases
 from basketry.session import materialize
 
@@ -98,15 +100,26 @@ def approx_frequent_pairs(spark: SparkSession, folder: str) -> DataFrame:
         result = mine_day_baskets(rows, "article_id", day_threshold, max_k=2)
         pairs = result.itemsets.where(F.col("k") == 2)
         return pairs.select("items", F.col("support").cast("double").alias("support"))
-    sample = sample_by_key(rows, BASKET_KEY, rate)
-    share_floor = PAIR_KEEP_SHARE * s_est
-    # The sample's own basket count gives the realised share; the threshold inside the
-    # sample is the kept estimate scaled down by it.
-    result = mine_day_baskets(sample, "article_id", lambda n: F.greatest(
-        F.lit(1).cast("bigint"), F.floor(F.lit(share_floor) * n / F.lit(float(n_est))).cast("bigint")), max_k=2)
-    share = (result.n_baskets or 0) / n_est
-    if share == 0:
-        return result.itemsets.select("items", F.col("support").cast("double").alias("support")).where(F.lit(False))
+    return sampled_pair_support(rows, BASKET_KEY, "article_id", rate, n_est, PAIR_KEEP_SHARE * s_est)
+
+
+def sampled_pair_support(rows: DataFrame, keys: list[str], item: str, rate: float, n_baskets: float,
+                         keep_from: float) -> DataFrame:
+    """Estimated support of item pairs from a hash sample of the baskets, kept from ``keep_from``.
+
+    ``rows`` hold ``keys`` (one basket per key) and ``item``. Baskets whose key hashes into
+    a ``rate`` share are mined for pairs; a pair's estimate is its sample count divided by
+    the realised share (sampled baskets / ``n_baskets``). The sample is mined with the
+    threshold ``keep_from`` scaled by that share, so only pairs whose estimate can reach
+    ``keep_from`` are counted.
+    """
+    sample = sample_by_key(rows, keys, rate)
+    baskets = build_baskets(sample, keys, item=item, distinct=True)
+    result = mine_itemsets(baskets.select("items"), lambda n: F.greatest(
+        F.lit(1).cast("bigint"), F.floor(F.lit(keep_from) * n / F.lit(float(n_baskets))).cast("bigint")), max_k=2)
+    share = (result.n_baskets or 0) / n_baskets if n_baskets else 0.0
     pairs = result.itemsets.where(F.col("k") == 2)
+    if share == 0:
+        return pairs.select("items", F.col("support").cast("double").alias("support")).where(F.lit(False))
     estimate = F.col("support").cast("double") / F.lit(share)
-    return pairs.select("items", estimate.alias("support")).where(F.col("support") >= F.lit(share_floor))
+    return pairs.select("items", estimate.alias("support")).where(F.col("support") >= F.lit(keep_from))
