@@ -19,15 +19,6 @@ from pyspark.sql import types as T
 _SAMPLE_BUCKETS = 1 << 20
 
 
-def _reduce_counters(counts: pd.Series, capacity: int) -> pd.Series:
-    """Misra-Gries step: subtract the (capacity+1)-th largest count from all, keep positives."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
 def heavy_hitters(rows: DataFrame, item: str, capacity: int) -> DataFrame:
     """Misra-Gries counters of ``item`` over ``rows``: ``(item, count)`` lower bounds.
 
@@ -44,11 +35,18 @@ def heavy_hitters(rows: DataFrame, item: str, capacity: int) -> DataFrame:
     item_type = rows.schema[item].dataType
     schema = T.StructType([T.StructField(item, item_type), T.StructField("count", T.LongType())])
 
+    # Self-contained (no module-level helpers), so the function travels to the Python
+    # workers by value and they need nothing but pandas.
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
         for batch in batches:
             seen = batch[item].dropna().value_counts()
-            counters = _reduce_counters(counters.add(seen, fill_value=0).astype("int64"), capacity)
+            counters = counters.add(seen, fill_value=0).astype("int64")
+            if len(counters) > capacity:
+                # Misra-Gries step: subtract the (capacity+1)-th largest count, keep positives.
+                cut = counters.nlargest(capacity + 1).iloc[-1]
+                counters = counters - cut
+                counters = counters[counters > 0]
         yield pd.DataFrame({item: counters.index.to_numpy(), "count": counters.to_numpy(dtype="int64")})
 
     partial = rows.select(item).mapInPandas(summarize, schema)
