@@ -250,7 +250,8 @@ def start_recent_pairs(rows: DataFrame, out: str, checkpoint: str, trigger_once:
     spark = rows.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, f"{out}/rows/batch_id={batch_id}", partition_by=("t_dat",))
+        # One file per day and batch: a batch's new rows of one day go to one task.
+        write_batch_once(batch.repartition("t_dat"), f"{out}/rows/batch_id={batch_id}", partition_by=("t_dat",))
         if report_every_batch:
             current = spark.read.parquet(f"{out}/rows").select(*BASKET_KEY, "article_id")
             write_batch_once(window_itemsets(current), f"{out}/report/batch_id={batch_id}")

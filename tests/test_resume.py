@@ -111,3 +111,28 @@ def test_resume_on_made_up_runs(spark, scratch):
     assert got == want
     assert ("r1", 4, (1, 2, 3, 4)) in got and ("r2", 3, (1, 2, 3)) in got
     assert not any(run == "r3" for run, _, _ in got)
+
+
+def test_mine_all_levels_matches_a_plain_search_and_its_laws(spark, data_dir):
+    from basketry.plans.prepared import mine_all_levels
+
+    folder = os.path.join(data_dir, "sf0.01")
+    baskets = _baskets(spark.read.parquet(f"{folder}/basket_lines.parquet").collect())
+    threshold = max(10, -(-len(baskets) // 200))
+    counts: dict = {}
+    for b in baskets:
+        for item in b:
+            counts[(item,)] = counts.get((item,), 0) + 1
+    level = {c: n for c, n in counts.items() if n >= threshold}
+    want, k = dict(level), 2
+    while level:
+        level = _next_level(set(level), k, baskets, threshold)
+        want.update(level)
+        k += 1
+    got = {tuple(r["items"]): (r.k, r.support) for r in mine_all_levels(spark, folder).collect()}
+    assert {c: n for c, (_, n) in got.items()} == want
+    assert all(k == len(c) for c, (k, _) in got.items())
+    for c, (_, n) in got.items():
+        for sub in itertools.combinations(c, len(c) - 1):
+            if sub:
+                assert sub in got and got[sub][1] >= n
