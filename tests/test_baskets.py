@@ -18,7 +18,7 @@ from basketry.operators.baskets import (
     order_baskets,
     sort_basket_items,
 )
-from conftest import baskets_df
+from basket_rows import baskets_df
 
 # Purchase rows made up for the tests: a repeat purchase, numeric order and null fields.
 PURCHASES = [

@@ -11,7 +11,7 @@ from pyspark.ml.fpm import FPGrowth
 from basketry.functions import relative_support
 from basketry.operators.support import candidate_support
 from basketry.plans.miner import mine_itemsets
-from conftest import baskets_df
+from basket_rows import baskets_df
 
 # Basket lines of a worked example, made up for the tests.
 EXAMPLE = [

@@ -14,7 +14,7 @@ from basketry.sources.exports import (
     split_export_lines,
 )
 from basketry.sources.result_text import read_itemset_folder, write_level_folders
-from conftest import baskets_df
+from basket_rows import baskets_df
 
 
 def _lines(spark, lines, with_position=True):

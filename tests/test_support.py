@@ -13,7 +13,7 @@ from basketry.operators.support import (
     keep_frequent_members,
     pair_support,
 )
-from conftest import as_sets, baskets_df
+from basket_rows import as_sets, baskets_df
 
 
 def test_item_support_counting_modes(spark):
