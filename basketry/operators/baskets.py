@@ -24,16 +24,26 @@ def build_baskets(rows: DataFrame, keys: Sequence[str], item: str = "item", item
                   distinct: bool = False) -> DataFrame:
     """One row per basket key with its items in ascending order.
 
-    Rows with a null key or item are dropped. With ``distinct=False`` every row counts, so
-    an item bought twice appears twice; with ``distinct=True`` the list is canonical and the
-    partial aggregate already removes repeats on the map side, before the shuffle.
+    Rows with a null key or item are dropped. With ``distinct=True`` the list is canonical
+    and the partial aggregate already removes repeats on the map side, before the shuffle.
+
+    With ``distinct=False`` every row counts, so an item bought twice appears twice. The
+    rows are first counted per ``(key, item)``, a shuffle that spreads even a basket holding
+    a large share of all rows over many tasks by item; only the distinct ``(item, count)``
+    pairs of a basket then meet in one task, and the repeats are rebuilt in the final
+    projection.
     """
     keys = _cols(keys)
     cond = F.col(item).isNotNull()
     for key in keys:
         cond = cond & F.col(key).isNotNull()
-    agg = F.collect_set(item) if distinct else F.collect_list(item)
-    return rows.where(cond).groupBy(*keys).agg(F.array_sort(agg).alias(items))
+    kept = rows.where(cond)
+    if distinct:
+        return kept.groupBy(*keys).agg(F.array_sort(F.collect_set(item)).alias(items))
+    counted = kept.groupBy(*keys, item).agg(F.count(F.lit(1)).alias("_n"))
+    pairs = counted.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(item, "_n"))).alias("_c"))
+    repeated = F.flatten(F.transform("_c", lambda p: F.array_repeat(p[item], p["_n"].cast("int"))))
+    return pairs.select(*keys, repeated.alias(items))
 
 
 def dedupe_baskets(baskets: DataFrame, items: str = "items") -> DataFrame:
