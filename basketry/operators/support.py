@@ -67,6 +67,12 @@ def item_support(baskets: DataFrame, by: Sequence[str] = (), items: str = "items
     return exploded.where(F.col(item).isNotNull()).groupBy(*by, item).agg(_total(weight))
 
 
+#: Baskets with more items than this have their pairs expanded across tasks: after the
+#: first item is picked, the rows are spread by basket and first item before the second
+#: item is expanded, so one huge basket (n * (n - 1) / 2 pairs) is not left to one task.
+SPREAD_PAIRS_ABOVE = 1000
+
+
 def pair_support(baskets: DataFrame, by: Sequence[str] = (), items: str = "items", weight: str | None = None) -> DataFrame:
     """Support of every pair of items of canonical baskets: ``(by..., items=[a, b], support)``."""
     by = list(by)
@@ -74,8 +80,11 @@ def pair_support(baskets: DataFrame, by: Sequence[str] = (), items: str = "items
     rows = baskets.select(*keep, F.col(items).alias("_rest")).where(F.size("_rest") >= 2)
     element = baskets.schema[items].dataType.elementType
     rows = rows.withColumn("_pick", F.array().cast(T.ArrayType(element)))
-    rows = _pick_next(rows, keep, remaining_after=1)
-    rows = rows.select(*keep, "_pick", F.explode("_rest").alias("_x"))
+    small = _pick_next(rows.where(F.size("_rest") <= SPREAD_PAIRS_ABOVE), keep, remaining_after=1)
+    large = _pick_next(rows.where(F.size("_rest") > SPREAD_PAIRS_ABOVE), keep, remaining_after=1)
+    partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    large = large.repartition(partitions, *keep, "_pick")
+    rows = small.unionByName(large).select(*keep, "_pick", F.explode("_rest").alias("_x"))
     rows = rows.select(*keep, F.concat("_pick", F.array("_x")).alias(items))
     return rows.groupBy(*by, items).agg(_total(weight))
 

@@ -69,3 +69,17 @@ def test_pairs_match_combinations(spark):
         for c in itertools.combinations(b, 2):
             want[c] = want.get(c, 0) + 1
     assert as_sets(pair_support(df).collect()) == want
+
+
+def test_pairs_of_large_baskets_are_spread_and_exact(spark, monkeypatch):
+    import basketry.operators.support as support
+
+    rng = random.Random(8)
+    baskets = [sorted(set(rng.randrange(40) for _ in range(rng.randrange(0, 30)))) for _ in range(40)]
+    df = spark.createDataFrame([(b,) for b in baskets], "items array<bigint>")
+    monkeypatch.setattr(support, "SPREAD_PAIRS_ABOVE", 10)
+    want: dict = {}
+    for b in baskets:
+        for c in itertools.combinations(b, 2):
+            want[c] = want.get(c, 0) + 1
+    assert as_sets(support.pair_support(df).collect()) == want
