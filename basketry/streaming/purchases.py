@@ -81,9 +81,16 @@ def closed_day_baskets(rows: DataFrame, distinct: bool = False) -> DataFrame:
     basket is its distinct articles. The state holds the open days only.
     """
     on_time = on_time_rows(rows).withWatermark("day_ts", f"{LATE_AFTER_DAYS} days")
-    agg = F.collect_set("article_id") if distinct else F.collect_list("article_id")
-    grouped = on_time.groupBy("day_ts", "customer_id").agg(F.array_sort(agg).alias("items"))
-    return grouped.select(F.to_date("day_ts").alias("t_dat"), "customer_id", "items")
+    # First a count per (day, customer, article), whose state spreads one large basket over
+    # tasks by article; then the closed counts of each basket are collected.
+    counted = on_time.groupBy("day_ts", "customer_id", "article_id").agg(F.count(F.lit(1)).alias("_n"))
+    pairs = counted.groupBy("day_ts", "customer_id").agg(
+        F.array_sort(F.collect_list(F.struct("article_id", "_n"))).alias("_c"))
+    if distinct:
+        items = F.transform("_c", lambda p: p["article_id"])
+    else:
+        items = F.flatten(F.transform("_c", lambda p: F.array_repeat(p["article_id"], p["_n"].cast("int"))))
+    return pairs.select(F.to_date("day_ts").alias("t_dat"), "customer_id", items.alias("items"))
 
 
 def _start(writer, checkpoint: str, trigger_once: bool) -> StreamingQuery:
