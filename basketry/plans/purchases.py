@@ -118,7 +118,7 @@ def merge_baskets(table: DataFrame, late_rows: DataFrame, keys: list[str], item:
     baskets replaced or inserted and every other basket untouched. Only the late baskets
     are joined to the table, and the untouched rest passes through an anti join.
     """
-    late = late_rows.groupBy(*keys).agg(F.collect_list(item).alias("_late"), F.count(F.lit(1)).alias("n_late"))
+    late = build_baskets(late_rows, keys, item=item, items="_late").withColumn("n_late", F.size("_late"))
     joined = late.join(table.withColumnRenamed("items", "_old"), on=keys, how="left")
     changed = joined.select(
         *keys,
