@@ -72,6 +72,12 @@ def _empty_like(items: Column, element: T.DataType) -> Column:
     return F.array().cast(T.ArrayType(element))
 
 
+#: Baskets with more distinct items than this are spread over tasks by their first
+#: picked item before the rest of each subset is expanded, so that the subsets of one
+#: very large basket are not all produced by one task.
+SPREAD_SUBSETS_ABOVE = 200
+
+
 def expand_subsets(baskets: DataFrame, k: int, keep: Sequence[str] = (), items: str = "items",
                    out: str = "items") -> DataFrame:
     """One row per basket and ``k``-subset of its distinct items, each subset ascending.
@@ -79,7 +85,8 @@ def expand_subsets(baskets: DataFrame, k: int, keep: Sequence[str] = (), items:
     The subsets are built by ``k`` chained ``posexplode`` steps, each over the part of the
     basket after the previous pick, so no row ever holds the whole list of subsets and a
     basket's subsets stream through the task instead of sitting in memory. Baskets are
-    expanded in full; none is cut short.
+    expanded in full; none is cut short. Baskets with more than
+    :data:`SPREAD_SUBSETS_ABOVE` items are spread over tasks after the first pick.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -87,9 +94,18 @@ def expand_subsets(baskets: DataFrame, k: int, keep: Sequence[str] = (), items:
     element = baskets.schema[items].dataType.elementType
     rows = baskets.select(*keep, canonical(F.col(items)).alias("_rest"))
     rows = rows.where(F.size("_rest") >= k).withColumn("_pick", _empty_like(F.col("_rest"), element))
-    for step in range(1, k + 1):
-        rows = _pick_next(rows, keep, remaining_after=k - step)
-    return rows.select(*keep, F.col("_pick").alias(out))
+    partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def expand(part: DataFrame, spread: bool) -> DataFrame:
+        for step in range(1, k + 1):
+            part = _pick_next(part, keep, remaining_after=k - step)
+            if spread and step == 1 and k > 1:
+                part = part.repartition(partitions, *keep, "_pick")
+        return part
+
+    small = expand(rows.where(F.size("_rest") <= SPREAD_SUBSETS_ABOVE), spread=False)
+    large = expand(rows.where(F.size("_rest") > SPREAD_SUBSETS_ABOVE), spread=True)
+    return small.unionByName(large).select(*keep, F.col("_pick").alias(out))
 
 
 def _pick_next(rows: DataFrame, keep: list[str], remaining_after: int) -> DataFrame:

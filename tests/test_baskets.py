@@ -85,3 +85,16 @@ def test_order_baskets_ranks_by_text_key(spark):
     got = [(str(r.t_dat), r.customer_id) for r in ranked.orderBy("ordinal").collect()]
     assert got == sorted(got, key=lambda x: f"{x[0]},{x[1]}")
     assert sorted(r.ordinal for r in ranked.collect()) == list(range(1, len(rows) + 1))
+
+
+def test_expand_subsets_spreads_large_baskets_and_stays_exact(spark, monkeypatch):
+    import basketry.operators.baskets as baskets_module
+
+    monkeypatch.setattr(baskets_module, "SPREAD_SUBSETS_ABOVE", 5)
+    rng = random.Random(12)
+    baskets = [(f"b{i}", [rng.randrange(25) for _ in range(rng.randrange(0, 14))]) for i in range(30)]
+    df = baskets_df(spark, baskets)
+    for k in (2, 3):
+        got = sorted((r.basket_id, tuple(r.items)) for r in baskets_module.expand_subsets(df, k, keep=["basket_id"]).collect())
+        want = sorted((b, c) for b, items in baskets for c in itertools.combinations(sorted(set(items)), k))
+        assert got == want
