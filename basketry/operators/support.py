@@ -67,10 +67,10 @@ def item_support(baskets: DataFrame, by: Sequence[str] = (), items: str = "items
     return exploded.where(F.col(item).isNotNull()).groupBy(*by, item).agg(_total(weight))
 
 
-#: Baskets with more items than this have their pairs expanded across tasks: after the
-#: first item is picked, the rows are spread by basket and first item before the second
-#: item is expanded, so one huge basket (n * (n - 1) / 2 pairs) is not left to one task.
-SPREAD_PAIRS_ABOVE = 1000
+#: Baskets with more items than this are expanded across tasks: after the first item is
+#: picked, the rows are spread by group and first item before the next items are
+#: expanded, so one huge basket (n * (n - 1) / 2 pairs and more) is not left to one task.
+SPREAD_BASKETS_ABOVE = 1000
 
 
 def pair_support(baskets: DataFrame, by: Sequence[str] = (), items: str = "items", weight: str | None = None) -> DataFrame:
@@ -80,8 +80,8 @@ def pair_support(baskets: DataFrame, by: Sequence[str] = (), items: str = "items
     rows = baskets.select(*keep, F.col(items).alias("_rest")).where(F.size("_rest") >= 2)
     element = baskets.schema[items].dataType.elementType
     rows = rows.withColumn("_pick", F.array().cast(T.ArrayType(element)))
-    small = _pick_next(rows.where(F.size("_rest") <= SPREAD_PAIRS_ABOVE), keep, remaining_after=1)
-    large = _pick_next(rows.where(F.size("_rest") > SPREAD_PAIRS_ABOVE), keep, remaining_after=1)
+    small = _pick_next(rows.where(F.size("_rest") <= SPREAD_BASKETS_ABOVE), keep, remaining_after=1)
+    large = _pick_next(rows.where(F.size("_rest") > SPREAD_BASKETS_ABOVE), keep, remaining_after=1)
     partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     large = large.repartition(partitions, *keep, "_pick")
     rows = small.unionByName(large).select(*keep, "_pick", F.explode("_rest").alias("_x"))
@@ -100,7 +100,8 @@ def contained_candidates(baskets: DataFrame, candidates: DataFrame, k: int, by:
     candidate (a broadcast semi join when the candidates are few), so only baskets that
     can still match expand further. The final prefix joins the index, and the basket's
     remaining items intersected with the index's last items give the contained candidates.
-    Work follows the matches instead of all ``C(n, k)`` subsets of a basket.
+    Work follows the matches instead of all ``C(n, k)`` subsets of a basket. Baskets with
+    more than :data:`SPREAD_BASKETS_ABOVE` items are spread over tasks after the first pick.
     """
     by, carry = list(by), list(carry)
     keep = [*by, *carry]
@@ -114,11 +115,20 @@ def contained_candidates(baskets: DataFrame, candidates: DataFrame, k: int, by:
         return rows.select(*keep, F.array("_x").alias(items))
     element = baskets.schema[items].dataType.elementType
     rows = rows.withColumn("_pick", F.array().cast(T.ArrayType(element)))
+    partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    small = rows.where(F.size("_rest") <= SPREAD_BASKETS_ABOVE)
+    large = rows.where(F.size("_rest") > SPREAD_BASKETS_ABOVE)
     for step in range(1, k):
-        rows = _pick_next(rows, keep, remaining_after=k - step)
+        small = _pick_next(small, keep, remaining_after=k - step)
+        large = _pick_next(large, keep, remaining_after=k - step)
         if step < k - 1:
-            prefixes = cands.select(*by, F.slice(items, 1, step).alias("_pick")).distinct()
-            rows = rows.join(sized_broadcast(prefixes, n_candidates), on=[*by, "_pick"], how="left_semi")
+            prefixes = sized_broadcast(cands.select(*by, F.slice(items, 1, step).alias("_pick")).distinct(), n_candidates)
+            small = small.join(prefixes, on=[*by, "_pick"], how="left_semi")
+            large = large.join(prefixes, on=[*by, "_pick"], how="left_semi")
+        if step == 1:
+            # One very large basket's prefixes are spread over tasks before they grow.
+            large = large.repartition(partitions, *keep, "_pick")
+    rows = small.unionByName(large)
     index = split_prefix(cands, items).groupBy(*by, F.col("prefix").alias("_pick")).agg(
         F.array_sort(F.collect_list("last")).alias("_lasts")
     )

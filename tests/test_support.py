@@ -77,9 +77,24 @@ def test_pairs_of_large_baskets_are_spread_and_exact(spark, monkeypatch):
     rng = random.Random(8)
     baskets = [sorted(set(rng.randrange(40) for _ in range(rng.randrange(0, 30)))) for _ in range(40)]
     df = spark.createDataFrame([(b,) for b in baskets], "items array<bigint>")
-    monkeypatch.setattr(support, "SPREAD_PAIRS_ABOVE", 10)
+    monkeypatch.setattr(support, "SPREAD_BASKETS_ABOVE", 10)
     want: dict = {}
     for b in baskets:
         for c in itertools.combinations(b, 2):
             want[c] = want.get(c, 0) + 1
     assert as_sets(support.pair_support(df).collect()) == want
+
+
+def test_containment_of_large_baskets_is_spread_and_exact(spark, monkeypatch):
+    import basketry.operators.support as support
+
+    monkeypatch.setattr(support, "SPREAD_BASKETS_ABOVE", 6)
+    rng = random.Random(13)
+    baskets = [(f"b{i}", sorted(set(rng.randrange(15) for _ in range(rng.randrange(0, 12))))) for i in range(50)]
+    for k in (2, 3, 4):
+        cands = sorted({tuple(sorted(rng.sample(range(15), k))) for _ in range(25)})
+        cand_df = spark.createDataFrame([(list(c),) for c in cands], "items array<bigint>")
+        got = sorted((r.basket_id, tuple(r.items)) for r in support.contained_candidates(
+            baskets_df(spark, baskets), cand_df, k, carry=["basket_id"]).collect())
+        want = sorted((b, c) for b, items in baskets for c in cands if set(c) <= set(items))
+        assert got == want
