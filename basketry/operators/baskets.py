@@ -103,6 +103,7 @@ def expand_subsets(baskets: DataFrame, k: int, keep: Sequence[str] = (), items:
                 part = part.repartition(partitions, *keep, "_pick")
         return part
 
+    # Both branches read the same input; an input exchange is shared by the two.
     small = expand(rows.where(F.size("_rest") <= SPREAD_SUBSETS_ABOVE), spread=False)
     large = expand(rows.where(F.size("_rest") > SPREAD_SUBSETS_ABOVE), spread=True)
     return small.unionByName(large).select(*keep, F.col("_pick").alias(out))

@@ -73,24 +73,40 @@ def item_support(baskets: DataFrame, by: Sequence[str] = (), items: str = "items
 SPREAD_BASKETS_ABOVE = 1000
 
 
-def pair_support(baskets: DataFrame, by: Sequence[str] = (), items: str = "items", weight: str | None = None) -> DataFrame:
-    """Support of every pair of items of canonical baskets: ``(by..., items=[a, b], support)``."""
+def largest_basket(baskets: DataFrame, items: str = "items") -> int:
+    """The number of items of the largest basket (one scalar aggregate)."""
+    return int(baskets.agg(F.max(F.size(items))).first()[0] or 0)
+
+
+def pair_support(baskets: DataFrame, by: Sequence[str] = (), items: str = "items", weight: str | None = None,
+                 largest: int | None = None) -> DataFrame:
+    """Support of every pair of items of canonical baskets: ``(by..., items=[a, b], support)``.
+
+    ``largest`` is the size of the largest basket when known; it decides whether baskets
+    above :data:`SPREAD_BASKETS_ABOVE` items need the spread plan.
+    """
     by = list(by)
     keep = [*by, *([weight] if weight else [])]
     rows = baskets.select(*keep, F.col(items).alias("_rest")).where(F.size("_rest") >= 2)
     element = baskets.schema[items].dataType.elementType
     rows = rows.withColumn("_pick", F.array().cast(T.ArrayType(element)))
-    small = _pick_next(rows.where(F.size("_rest") <= SPREAD_BASKETS_ABOVE), keep, remaining_after=1)
-    large = _pick_next(rows.where(F.size("_rest") > SPREAD_BASKETS_ABOVE), keep, remaining_after=1)
-    partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    large = large.repartition(partitions, *keep, "_pick")
-    rows = small.unionByName(large).select(*keep, "_pick", F.explode("_rest").alias("_x"))
+    if largest is None:
+        largest = largest_basket(baskets, items)
+    if largest <= SPREAD_BASKETS_ABOVE:
+        rows = _pick_next(rows, keep, remaining_after=1)
+    else:
+        small = _pick_next(rows.where(F.size("_rest") <= SPREAD_BASKETS_ABOVE), keep, remaining_after=1)
+        large = _pick_next(rows.where(F.size("_rest") > SPREAD_BASKETS_ABOVE), keep, remaining_after=1)
+        partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = small.unionByName(large.repartition(partitions, *keep, "_pick"))
+    rows = rows.select(*keep, "_pick", F.explode("_rest").alias("_x"))
     rows = rows.select(*keep, F.concat("_pick", F.array("_x")).alias(items))
     return rows.groupBy(*by, items).agg(_total(weight))
 
 
 def contained_candidates(baskets: DataFrame, candidates: DataFrame, k: int, by: Sequence[str] = (),
-                         carry: Sequence[str] = (), items: str = "items", n_candidates: int | None = None) -> DataFrame:
+                         carry: Sequence[str] = (), items: str = "items", n_candidates: int | None = None,
+                         largest: int | None = None) -> DataFrame:
     """Set-containment join: one row per basket and candidate ``k``-set it contains.
 
     ``baskets`` hold canonical ``items`` plus the ``by`` and ``carry`` columns; ``candidates``
@@ -116,19 +132,25 @@ def contained_candidates(baskets: DataFrame, candidates: DataFrame, k: int, by:
     element = baskets.schema[items].dataType.elementType
     rows = rows.withColumn("_pick", F.array().cast(T.ArrayType(element)))
     partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    small = rows.where(F.size("_rest") <= SPREAD_BASKETS_ABOVE)
-    large = rows.where(F.size("_rest") > SPREAD_BASKETS_ABOVE)
-    for step in range(1, k):
-        small = _pick_next(small, keep, remaining_after=k - step)
-        large = _pick_next(large, keep, remaining_after=k - step)
-        if step < k - 1:
-            prefixes = sized_broadcast(cands.select(*by, F.slice(items, 1, step).alias("_pick")).distinct(), n_candidates)
-            small = small.join(prefixes, on=[*by, "_pick"], how="left_semi")
-            large = large.join(prefixes, on=[*by, "_pick"], how="left_semi")
-        if step == 1:
-            # One very large basket's prefixes are spread over tasks before they grow.
-            large = large.repartition(partitions, *keep, "_pick")
-    rows = small.unionByName(large)
+    if largest is None:
+        largest = largest_basket(baskets, items)
+    if largest <= SPREAD_BASKETS_ABOVE:
+        parts = [(rows, False)]
+    else:
+        parts = [(rows.where(F.size("_rest") <= SPREAD_BASKETS_ABOVE), False),
+                 (rows.where(F.size("_rest") > SPREAD_BASKETS_ABOVE), True)]
+    expanded = []
+    for part, spread in parts:
+        for step in range(1, k):
+            part = _pick_next(part, keep, remaining_after=k - step)
+            if step < k - 1:
+                prefixes = cands.select(*by, F.slice(items, 1, step).alias("_pick")).distinct()
+                part = part.join(sized_broadcast(prefixes, n_candidates), on=[*by, "_pick"], how="left_semi")
+            if spread and step == 1:
+                # One very large basket's prefixes are spread over tasks before they grow.
+                part = part.repartition(partitions, *keep, "_pick")
+        expanded.append(part)
+    rows = expanded[0] if len(expanded) == 1 else expanded[0].unionByName(expanded[1])
     index = split_prefix(cands, items).groupBy(*by, F.col("prefix").alias("_pick")).agg(
         F.array_sort(F.collect_list("last")).alias("_lasts")
     )
@@ -138,11 +160,13 @@ def contained_candidates(baskets: DataFrame, candidates: DataFrame, k: int, by:
 
 
 def candidate_support(baskets: DataFrame, candidates: DataFrame, k: int, by: Sequence[str] = (),
-                      items: str = "items", weight: str | None = None, n_candidates: int | None = None) -> DataFrame:
+                      items: str = "items", weight: str | None = None, n_candidates: int | None = None,
+                      largest: int | None = None) -> DataFrame:
     """Support of each candidate found in at least one basket; unseen candidates give no row."""
     by = list(by)
     carry = [weight] if weight else []
-    hits = contained_candidates(baskets, candidates, k, by=by, carry=carry, items=items, n_candidates=n_candidates)
+    hits = contained_candidates(baskets, candidates, k, by=by, carry=carry, items=items, n_candidates=n_candidates,
+                                largest=largest)
     return hits.groupBy(*by, items).agg(_total(weight))
 
 

@@ -39,6 +39,7 @@ from basketry.operators.support import (
     candidate_support,
     filter_support,
     item_support,
+    largest_basket,
     pair_support,
 )
 from basketry.session import materialize, sized_broadcast
@@ -193,7 +194,8 @@ def mine_itemsets(baskets: DataFrame, min_support: Threshold, max_k: int | None
         frequent = level1.select(*by, F.element_at("items", 1).alias("item"))
         trimmed = materialize(trim_baskets(folded, frequent, result.level_rows[1], by), "trimmed")
         result.baskets = trimmed
-        pairs = filter_support(pair_support(trimmed, by, weight="w"), threshold, by, groups=groups)
+        largest = largest_basket(trimmed)
+        pairs = filter_support(pair_support(trimmed, by, weight="w", largest=largest), threshold, by, groups=groups)
         level = materialize(pairs.select(*by, F.lit(2).alias("k"), "items", "support"), "level2")
         result.levels[2], result.level_rows[2] = level, level.count()
         k = 3
@@ -204,7 +206,7 @@ def mine_itemsets(baskets: DataFrame, min_support: Threshold, max_k: int | None
             result.candidate_levels[k], result.candidate_rows[k] = cands, n_cands
             if not n_cands:
                 break
-            counted = candidate_support(trimmed, cands, k, by=by, weight="w", n_candidates=n_cands)
+            counted = candidate_support(trimmed, cands, k, by=by, weight="w", n_candidates=n_cands, largest=largest)
             found = filter_support(counted, threshold, by, groups=groups)
             level = materialize(found.select(*by, F.lit(k).alias("k"), "items", "support"), f"level{k}")
             result.levels[k], result.level_rows[k] = level, level.count()
