@@ -25,9 +25,9 @@ from basketry.sources.result_text import write_level_folders
 from basketry.sources.tables import read_table, require_new_folder
 
 #: Absolute minimum support of the original mining runs (their reducers' fallback value).
-REFERENCE_MIN_SUPPORT = 100
+ORIGINAL_MIN_SUPPORT = 100
 #: Largest itemset size of the original mining runs.
-REFERENCE_MAX_K = 3
+ORIGINAL_MAX_K = 3
 #: Relative threshold used by the level-one and level-two reports: ceil(N / 200), at least 2.
 LEVEL_REPORT_DIVISOR = 200
 
@@ -114,7 +114,7 @@ def write_mining_folders(result: MiningResult, root: str, candidates: bool = Fal
     return written
 
 
-def mine_prepared(spark: SparkSession, folder: str, min_support=REFERENCE_MIN_SUPPORT, max_k=REFERENCE_MAX_K,
+def mine_prepared(spark: SparkSession, folder: str, min_support=ORIGINAL_MIN_SUPPORT, max_k=ORIGINAL_MAX_K,
                   level_one: str = "baskets", out: str | None = None, candidates: bool = True) -> MiningResult:
     """Mine prepared basket lines and write the levels (and candidates) below ``out``."""
     baskets = prepared_baskets(spark, folder)
@@ -144,7 +144,7 @@ def mine_all_levels(spark: SparkSession, folder: str) -> DataFrame:
     return result.itemsets.select("k", "items", "support")
 
 
-def mine_reference_compatible(spark: SparkSession, folder: str) -> DataFrame:
+def mine_like_original_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Level one counted per occurrence, levels two and three per basket, at 100."""
     result = mine_prepared(spark, folder, level_one="occurrences", out=scratch_path(spark, "compatible"),
                            candidates=False)
@@ -169,7 +169,7 @@ def write_itemset_folders(spark: SparkSession, folder: str) -> DataFrame:
 def write_candidate_folders(spark: SparkSession, folder: str) -> DataFrame:
     """Write the candidate triples (all three 2-subsets frequent at 100) to folder C3."""
     baskets = prepared_baskets(spark, folder)
-    result = mine_itemsets(baskets, REFERENCE_MIN_SUPPORT, max_k=3)
+    result = mine_itemsets(baskets, ORIGINAL_MIN_SUPPORT, max_k=3)
     root = scratch_path(spark, "candidates")
     cands = {k: df for k, df in result.candidate_levels.items() if result.candidate_rows.get(k)}
     write_level_folders(cands, root, "C", with_support=False)

@@ -16,7 +16,7 @@ from basketry.functions import canonical, digits_only, item_line, relative_suppo
 from basketry.operators.candidates import generate_candidates, group_by_prefix, join_prefixes, prune_candidates, split_prefix
 from basketry.operators.support import candidate_support, contained_candidates
 from basketry.plans.miner import fold_baskets
-from basketry.plans.prepared import LEVEL_REPORT_DIVISOR, REFERENCE_MIN_SUPPORT, prepared_baskets
+from basketry.plans.prepared import LEVEL_REPORT_DIVISOR, ORIGINAL_MIN_SUPPORT, prepared_baskets
 from basketry.session import materialize, scratch_path
 from basketry.sources import result_text
 from basketry.sources.result_text import level_lines
@@ -41,7 +41,7 @@ def read_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return result_text.read_candidates(result_lines(spark, folder))
 
 
-def filter_saved_support(spark: SparkSession, folder: str, min_support: int = REFERENCE_MIN_SUPPORT) -> DataFrame:
+def filter_saved_support(spark: SparkSession, folder: str, min_support: int = ORIGINAL_MIN_SUPPORT) -> DataFrame:
     """Saved itemset lines whose support reaches ``min_support`` (inclusive)."""
     return read_itemsets(spark, folder).where(F.col("support") >= F.lit(min_support))
 
@@ -255,7 +255,7 @@ def advance_one_level(spark: SparkSession, folder: str) -> DataFrame:
     """
     pairs = saved_sets(spark, folder).where(F.col("k") == 2).select("run_id", "items")
     cands = materialize(generate_candidates(pairs, by=RUN).select("run_id", "items"), "advance")
-    found = materialize(count_run_candidates(folded_prepared(spark, folder), cands, 3, REFERENCE_MIN_SUPPORT), "level3")
+    found = materialize(count_run_candidates(folded_prepared(spark, folder), cands, 3, ORIGINAL_MIN_SUPPORT), "level3")
     root = scratch_path(spark, "advanced")
     write_run_folders(cands.withColumn("k", F.lit(3)), root, "C", with_support=False)
     write_run_folders(found, root, "K", with_support=True, mode="append")
@@ -263,7 +263,7 @@ def advance_one_level(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resume_stopped_run(spark: SparkSession, folder: str, max_k: int = RESUME_MAX_K,
-                       min_support: int = REFERENCE_MIN_SUPPORT) -> DataFrame:
+                       min_support: int = ORIGINAL_MIN_SUPPORT) -> DataFrame:
     """Finish every saved run from its last complete level up to itemsets of ``max_k`` items.
 
     For the next size, a run's candidates come from its saved top level or from the level
