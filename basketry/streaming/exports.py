@@ -7,9 +7,10 @@ file sink, and valid lines are added to the day baskets.
 
 The file source records every file it has taken in the checkpoint, so each file is read
 once, also after a restart; the quarantine is a Parquet file sink, exactly once through
-its commit log. Baskets are a streaming aggregation in update mode: every batch writes
-the baskets it changed, with their full item lists, to ``baskets/batch_id=<id>``, and a
-basket's current value is the one of its latest batch.
+its commit log. Baskets are kept as a streaming count per ``(day, customer, article)`` in
+update mode, so the state of one large basket is spread over tasks by article. Every
+batch writes the counts it changed to ``baskets/batch_id=<id>``; counts only grow, so a
+basket's current items are its articles, each repeated as often as its largest count.
 """
 
 from __future__ import annotations
@@ -38,15 +39,17 @@ def start_export_ingest(lines: DataFrame, out: str, checkpoint: str, trigger_onc
     """Start the quarantine sink (``out/quarantine``) and the basket updates (``out/baskets``)."""
     valid, bad = split_export_lines(lines)
     quarantine = bad.writeStream.format("parquet").outputMode("append").option("path", f"{out}/quarantine")
-    baskets = valid.groupBy("day", "customer_id").agg(F.collect_list("item").alias("items"))
-    sink = _per_batch_sink(f"{out}/baskets", lambda batch, _: batch.withColumn("items", F.array_sort("items")))
-    updates = baskets.writeStream.outputMode("update").foreachBatch(sink)
+    counts = valid.groupBy("day", "customer_id", "item").agg(F.count(F.lit(1)).alias("n"))
+    sink = _per_batch_sink(f"{out}/baskets", lambda batch, _: batch)
+    updates = counts.writeStream.outputMode("update").foreachBatch(sink)
     return [_start(quarantine, f"{checkpoint}/quarantine", trigger_once),
             _start(updates, f"{checkpoint}/baskets", trigger_once)]
 
 
 def current_baskets(spark: SparkSession, out: str) -> DataFrame:
-    """Every day basket as of the latest batch that changed it."""
+    """Every day basket from the latest counts: articles ascending, repeats kept."""
     updates = spark.read.parquet(f"{out}/baskets")
-    latest = updates.groupBy("day", "customer_id").agg(F.max_by("items", "batch_id").alias("items"))
-    return latest
+    latest = updates.groupBy("day", "customer_id", "item").agg(F.max("n").alias("n"))
+    pairs = latest.groupBy("day", "customer_id").agg(F.array_sort(F.collect_list(F.struct("item", "n"))).alias("_c"))
+    items = F.flatten(F.transform("_c", lambda p: F.array_repeat(p["item"], p["n"].cast("int"))))
+    return pairs.select("day", "customer_id", items.alias("items"))
