@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,6 +36,9 @@ MAX_WEIGHT = 1_000
 #: Words whose score a Python worker remembers. When full, the memory starts afresh.
 REMEMBERED_WORDS = 1_000_000
 
+#: Texts whose new words are scored together.
+TEXTS_AT_ONCE = 500
+
 #: A word spelled with blanks between its letters.
 _SPACED = re.compile(r"(?<!\S)(?:\S\s){3,}\S(?!\S)")
 
@@ -54,21 +57,36 @@ class ToxicityModel:
     def __getstate__(self) -> dict:
         return {"scorer": self.scorer, "slope": self.slope, "offset": self.offset, "_known": {}}
 
-    def decision(self, text: str) -> float:
-        """The highest decision value of a word; -1 for a text without words."""
-        words = set(text.split())
-        words.update(x.group().replace(" ", "") for x in _SPACED.finditer(text))
+    def decisions(self, texts: Sequence[str | None]) -> np.ndarray:
+        """The highest decision value of a word for each text; -1 for a text without words.
+
+        Words not seen before are scored together for many texts at once.
+        """
         known = self._known
-        new = list(words.difference(known))
-        if new:
-            if len(known) > REMEMBERED_WORDS:
+        out: list[float] = []
+        for i in range(0, len(texts), TEXTS_AT_ONCE):
+            words = [_words(x or "") for x in texts[i : i + TEXTS_AT_ONCE]]
+            every = set().union(*words)
+            new = every.difference(known)
+            if new and len(known) > REMEMBERED_WORDS:
                 known.clear()
-                new = list(words)
-            known.update(zip(new, self.scorer([fold(x) for x in new]).tolist()))
-        return max(map(known.__getitem__, words), default=-1.0)
+                new = every
+            folded = {x: fold(x) for x in new}
+            letters = list(set(folded.values()))
+            value = dict(zip(letters, self.scorer(letters).tolist()))
+            known.update((x, value[y]) for x, y in folded.items())
+            out.extend(max(map(known.__getitem__, x), default=-1.0) for x in words)
+        return np.array(out, dtype=np.float64)
+
+    def scores(self, texts: Sequence[str | None]) -> np.ndarray:
+        """Scores from 0 to 1."""
+        return 1 / (1 + np.exp(-np.clip(self.slope * self.decisions(texts) + self.offset, -30, 30)))
+
 
-    def score(self, text: str) -> float:
-        return float(1 / (1 + np.exp(-np.clip(self.slope * self.decision(text) + self.offset, -30, 30))))
+def _words(text: str) -> set[str]:
+    words = set(text.split())
+    words.update(x.group().replace(" ", "") for x in _SPACED.finditer(text))
+    return words
 
 
 def _sentence_words(sample: DataFrame) -> DataFrame:
@@ -85,8 +103,8 @@ def _sentence_words(sample: DataFrame) -> DataFrame:
 def _decisions(rows: DataFrame, model: ToxicityModel, column: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = [model.decision(x.as_py() or "") for x in batch[column]]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values, pa.float64())],
+            values = model.decisions(batch[column].to_pylist())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values)],
                                              names=[*batch.schema.names, "decision"])
 
     return rows.mapInArrow(run, extended(rows.schema, "decision double"))
@@ -167,7 +185,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id: str = "doc_id", te
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = np.array([model.score(x.as_py() or "") for x in batch[text]], dtype=np.float64)
+            scores = model.scores(batch[text].to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [batch[id], pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))], names=[id, "score", "predicted"])
 
@@ -181,7 +199,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text") -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = columns.index(text)
         for batch in batches:
-            yield batch.filter(pa.array([model.score(x.as_py() or "") < 0.5 for x in batch.column(at)], pa.bool_()))
+            yield batch.filter(pa.array(model.scores(batch.column(at).to_pylist()) < 0.5))
 
     return docs.mapInArrow(run, docs.schema)
 

@@ -134,7 +134,7 @@ def test_toxicity_learns_insults_with_gaps(spark):
     result = {r["doc_id"]: r["predicted"] for r in score_toxicity(spark.createDataFrame(odd, "doc_id long, text string"), model).collect()}
     assert result == {0: 0, 1: 0, 2: 0, 3: 1, 4: 1, 5: 1, None: 1}
     nothing = fit_toxicity(table.limit(0).select("doc_id", "text"), table.limit(0).select("doc_id", "toxic"))
-    assert nothing.score("vompaduk") < 0.5
+    assert nothing.scores(["vompaduk"])[0] < 0.5
 
 
 def test_pipeline_stages_on_odd_rows(spark, data_dir):
