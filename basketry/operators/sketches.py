@@ -67,5 +67,5 @@ def sample_by_key(rows: DataFrame, keys: Sequence[str], rate: float, seed: int =
     """
     if rate >= 1.0:
         return rows
-    limit = int(rate * _SAMPLE_BUCKETS)
+    limit = max(1, int(rate * _SAMPLE_BUCKETS))
     return rows.where(sample_bucket(keys, seed) < F.lit(limit))

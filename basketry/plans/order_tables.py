@@ -45,7 +45,7 @@ def _order_lines(spark: SparkSession, folder: str) -> DataFrame:
 def brand_baskets(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct brand numbers (``Brand#13`` gives 13) per customer and order day."""
     part = read_table(spark, folder, "part").select("p_partkey", "p_brand")
-    number = F.substring("p_brand", 7, 1 << 20)
+    number = F.expr("substring(p_brand, 7)")
     part = part.where(digits_only(number)).select("p_partkey", number.try_cast("bigint").alias("item"))
     part = part.where(F.col("item").isNotNull())
     rows = _order_lines(spark, folder).join(part, F.col("l_partkey") == F.col("p_partkey"))

@@ -79,7 +79,8 @@ def prune_saved_candidates(spark: SparkSession, folder: str) -> DataFrame:
 def top_saved_level(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's highest saved level: ``(run_id, k, items)`` with ``k`` = its largest K folder."""
     sets = saved_sets(spark, folder)
-    top = sets.groupBy("run_id").agg(F.max("k").alias("_top"))
+    folders = result_text.level_folders(result_lines(spark, folder)).where("kind = 'K'")
+    top = folders.groupBy("run_id").agg(F.max("k").alias("_top"))  # also a level that came out empty
     return sets.join(top, "run_id").where(F.col("k") == F.col("_top")).drop("_top")
 
 
@@ -204,7 +205,8 @@ def check_saved_runs(spark: SparkSession, folder: str) -> DataFrame:
     expected = F.when(F.col("kind") == "K", n_items + 1).otherwise(n_items)
     all_int = F.forall(toks, lambda t: digits_only(t))
     parses = (F.size(toks) == expected) & all_int
-    items = F.when(parses, F.transform(F.slice(toks, 1, n_items), lambda t: t.cast("bigint")))
+    items = F.when(parses, F.transform(F.slice(toks, 1, n_items), lambda t: t.try_cast("bigint")))
+    items = F.when(F.forall(items, lambda x: x.isNotNull()), items)
     ascending = F.forall(F.sequence(F.lit(1), F.greatest(F.size("items") - 1, F.lit(1))),
                          lambda i: (F.size("items") < 2) | (F.try_element_at("items", i) < F.try_element_at("items", i + 1)))
     parsed = tagged.select("run_id", "kind", "k", items.alias("items"))
@@ -227,6 +229,9 @@ def check_saved_runs(spark: SparkSession, folder: str) -> DataFrame:
     outside = sets.where((F.col("kind") == "K") & (F.col("k") >= 3)).join(cand_sets, ["run_id", "k", "items"], "left_anti")
     not_candidate = outside.groupBy("run_id", "kind", "k").agg(F.count(F.lit(1)).alias("not_candidate"))
 
+    # A folder with only a marker file is an empty level.
+    counts = result_text.level_folders(lines).join(counts, ["run_id", "kind", "k"], "left").na.fill(
+        0, ["n_lines", "n_distinct", "bad_lines"])
     report = counts.join(not_closed, ["run_id", "kind", "k"], "left").join(not_candidate, ["run_id", "kind", "k"], "left")
     is_checked = (F.col("kind") == "K") & (F.col("k") >= 3)
     return report.select(

@@ -24,6 +24,16 @@ def level_lines(result_lines: DataFrame, kind: str, path: str = "path") -> DataF
     return result_lines.where(_is_level(kind, path)).withColumn("k", k_col.try_cast("int"))
 
 
+def level_folders(result_lines: DataFrame, path: str = "path") -> DataFrame:
+    """Every level folder of every run: ``run_id``, ``kind`` (K or C) and ``k``.
+
+    A level that came out empty holds only a marker file; its folder counts all the same.
+    """
+    part = lambda i: F.regexp_extract(F.col(path), r"^[^/]+/([KC])([0-9]+)/[^/]+$", i)
+    found = result_lines.select("run_id", part(1).alias("kind"), part(2).try_cast("int").alias("k"))
+    return found.where("kind <> ''").distinct()
+
+
 def _where() -> Column:
     return F.concat(F.lit("saved line "), F.col("path"), F.lit(":"), F.col("line_no").cast("string"))
 

@@ -6,7 +6,8 @@ per export file, taken oldest first. Lines are classified exactly as in the batc
 file sink, and valid lines are added to the day baskets.
 
 The file source records every file it has taken in the checkpoint, so each file is read
-once, also after a restart; the quarantine is a Parquet file sink, exactly once through
+once, also after a restart, and lines already seen under the same export name and line
+number are dropped, so an export delivered again under another path counts once. The quarantine is a Parquet file sink, exactly once through
 its commit log. Baskets are kept as a streaming count per ``(day, customer, article)`` in
 update mode, so the state of one large basket is spread over tasks by article. Every
 batch writes the counts it changed to ``baskets/batch_id=<id>``; counts only grow, so a
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from basketry.sources.exports import split_export_lines
-from basketry.streaming.purchases import _per_batch_sink, _start
+from basketry.streaming.purchases import ANY_AGE, _per_batch_sink, _start
 
 EXPORT_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -32,12 +33,14 @@ EXPORT_SCHEMA = T.StructType([
 
 def export_stream(spark: SparkSession, path: str, files_per_trigger: int = 32) -> DataFrame:
     """The export files below ``path`` as a stream of lines, oldest file first."""
-    return spark.readStream.schema(EXPORT_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+    return spark.readStream.schema(EXPORT_SCHEMA).options(
+        maxFilesPerTrigger=files_per_trigger, maxFileAge=ANY_AGE).parquet(path)
 
 
 def start_export_ingest(lines: DataFrame, out: str, checkpoint: str, trigger_once: bool = False) -> list[StreamingQuery]:
     """Start the quarantine sink (``out/quarantine``) and the basket updates (``out/baskets``)."""
-    valid, bad = split_export_lines(lines)
+    # The same export may arrive again under another path; its lines count once.
+    valid, bad = split_export_lines(lines.dropDuplicates(["file_name", "line_no"]))
     quarantine = bad.writeStream.format("parquet").outputMode("append").option("path", f"{out}/quarantine")
     counts = valid.groupBy("day", "customer_id", "item").agg(F.count(F.lit(1)).alias("n"))
     sink = _per_batch_sink(f"{out}/baskets", lambda batch, _: batch)

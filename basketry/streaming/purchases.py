@@ -35,6 +35,10 @@ from basketry.operators.baskets import build_baskets, expand_subsets
 from basketry.plans.purchases import BASKET_KEY, day_threshold, mine_day_baskets
 from basketry.sources.tables import path_exists
 
+#: Files are read however old they are; by default the file source skips those a week older
+#: than the newest.
+ANY_AGE = "36500d"
+
 #: Days after its purchase day from which a loaded row is late.
 LATE_AFTER_DAYS = 15
 #: Length of the recent window, in days of ``t_dat``, ending with the newest day seen.
@@ -45,7 +49,8 @@ DAILY_PAIR_MIN_SUPPORT = 3
 
 def purchase_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 8) -> DataFrame:
     """The purchase files below ``path`` as a stream, oldest file first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+    return spark.readStream.schema(schema).options(
+        maxFilesPerTrigger=files_per_trigger, maxFileAge=ANY_AGE).parquet(path)
 
 
 def purchase_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
