@@ -19,7 +19,7 @@ from basketry.plans.miner import fold_baskets
 from basketry.plans.prepared import LEVEL_REPORT_DIVISOR, ORIGINAL_MIN_SUPPORT, prepared_baskets
 from basketry.session import materialize, scratch_path
 from basketry.sources import result_text
-from basketry.sources.result_text import level_lines
+from basketry.sources.result_text import level_lines, write_run_tree
 from basketry.sources.tables import read_table
 
 #: Size up to which a stopped run is resumed.
@@ -84,21 +84,6 @@ def top_saved_level(spark: SparkSession, folder: str) -> DataFrame:
     return sets.join(top, "run_id").where(F.col("k") == F.col("_top")).drop("_top")
 
 
-def write_run_folders(rows: DataFrame, root: str, kind: str, with_support: bool, mode: str = "errorifexists") -> None:
-    """Write ``(run_id, k, items[, support])`` as text, one folder per run and level.
-
-    A partitioned write (``run=<id>/level=<kind><k>/part-*``) does all runs in one job.
-    Later levels of the same run tree are added with ``mode='append'``; each level fills
-    partition folders of its own.
-    """
-    line = item_line(F.col("items"), F.col("support")) if with_support else item_line(F.col("items"))
-    out = rows.select(
-        F.col("run_id").alias("run"), F.concat(F.lit(kind), F.col("k").cast("string")).alias("level"),
-        line.alias("value"),
-    )
-    out.write.mode(mode).partitionBy("run", "level").text(root)
-
-
 def generate_saved_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """From each run's highest saved level j, the (j+1)-sets whose j-subsets are all saved.
 
@@ -107,7 +92,7 @@ def generate_saved_candidates(spark: SparkSession, folder: str) -> DataFrame:
     top = top_saved_level(spark, folder)
     cands = generate_candidates(top.select("run_id", "k", "items"), by=["run_id", "k"])
     cands = materialize(cands.select("run_id", (F.col("k") + 1).cast("int").alias("k"), "items"), "generated")
-    write_run_folders(cands, scratch_path(spark, "generated"), "C", with_support=False)
+    write_run_tree(cands, scratch_path(spark, "generated"), "C", with_support=False)
     return cands
 
 
@@ -262,8 +247,9 @@ def advance_one_level(spark: SparkSession, folder: str) -> DataFrame:
     cands = materialize(generate_candidates(pairs, by=RUN).select("run_id", "items"), "advance")
     found = materialize(count_run_candidates(folded_prepared(spark, folder), cands, 3, ORIGINAL_MIN_SUPPORT), "level3")
     root = scratch_path(spark, "advanced")
-    write_run_folders(cands.withColumn("k", F.lit(3)), root, "C", with_support=False)
-    write_run_folders(found, root, "K", with_support=True, mode="append")
+    runs = pairs.select("run_id", F.lit(3).alias("k"))
+    write_run_tree(cands.withColumn("k", F.lit(3)), root, "C", with_support=False, levels=runs)
+    write_run_tree(found, root, "K", with_support=True, levels=runs)
     return found.select("run_id", "items", "support")
 
 
@@ -290,8 +276,9 @@ def resume_stopped_run(spark: SparkSession, folder: str, max_k: int = RESUME_MAX
             found_prev = None
             continue
         found = materialize(count_run_candidates(folded, cands, k, min_support), f"resume-l{k}")
-        write_run_folders(cands.withColumn("k", F.lit(k)), root, "C", with_support=False, mode="append")
-        write_run_folders(found, root, "K", with_support=True, mode="append")
+        runs = prev.select("run_id", F.lit(k).alias("k"))
+        write_run_tree(cands.withColumn("k", F.lit(k)), root, "C", with_support=False, levels=runs)
+        write_run_tree(found, root, "K", with_support=True, levels=runs)
         found_levels.append(found)
         found_prev = found
     if not found_levels:

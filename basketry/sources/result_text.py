@@ -6,10 +6,13 @@ files are skipped. The level ``k`` comes from the folder name.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.functions import item_line, parse_integer_or_fail, tokens
+from basketry.functions import digits_only, item_line, parse_integer_or_fail, tokens
+from basketry.sources.tables import file_system
 
 _LEVEL_PATH = r"^[^/]+/([KC])([0-9]+)/part-[^/]*$"
 
@@ -35,7 +38,7 @@ def level_folders(result_lines: DataFrame, path: str = "path") -> DataFrame:
 
 
 def _where() -> Column:
-    return F.concat(F.lit("saved line "), F.col("path"), F.lit(":"), F.col("line_no").cast("string"))
+    return F.concat(F.lit("saved line "), F.concat_ws(":", "path", F.col("line_no").cast("string")))
 
 
 def _checked(kind: str, expected: Column, value: Column) -> Column:
@@ -92,13 +95,84 @@ def candidate_sets(result_lines: DataFrame) -> DataFrame:
 
 
 def result_tree_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Lines of a result tree written by :func:`write_level_folders` or a partitioned run write.
+    """Lines of the tree ``<root>/<run>/<K or C><k>/part-*``: ``run_id, path, line_no, line``.
+
+    ``path`` starts at the run's folder, as in the tables of saved lines, so the readers above
+    take the result. Lines of a text file have no number here; ``line_no`` is null.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*").schema(
+        "value string").text(root)
+    part = lambda i: F.element_at(F.split(F.col("_metadata.file_path"), "/"), i)
+    path = F.concat_ws("/", part(-3), part(-2), part(-1))
+    return lines.select(part(-3).alias("run_id"), path.alias("path"), F.lit(None).cast("bigint").alias("line_no"),
+                        F.col("value").alias("line"))
 
-    Returns ``(path, line)`` with ``path`` the file path relative to nothing in particular
-    (the last three components, ``run/X<k>/file``, identify the level).
+
+def load_result_tree(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Saved sets below ``root``, and the lines set aside because they do not fit their folder.
+
+    The sets are ``run_id, kind, k, items, support``, each once per folder with its largest
+    support (null for candidates). The lines set aside are ``path, line``.
+    """
+    lines = result_tree_lines(spark, root)
+    lines = level_lines(lines, "K").withColumn("kind", F.lit("K")).unionByName(
+        level_lines(lines, "C").withColumn("kind", F.lit("C")))
+    is_set = F.col("kind") == "K"
+    toks = F.split("line", ",", -1)
+    numbers = F.transform(toks, lambda t: F.when(digits_only(t), t.try_cast("bigint")))
+    lines = lines.withColumn("numbers", numbers)
+    fits = (F.size("numbers") == F.col("k") + is_set.cast("int")) & F.forall("numbers", lambda x: x.isNotNull())
+    items = F.array_sort(F.slice("numbers", 1, F.col("k")))
+    sets = lines.where(fits).select(
+        "run_id", "kind", "k", items.alias("items"), F.when(is_set, F.element_at("numbers", -1)).alias("support"))
+    sets = sets.groupBy("run_id", "kind", "k", "items").agg(F.max("support").alias("support"))
+    return sets, lines.where(~F.coalesce(fits, F.lit(False))).select("path", "line")
+
+
+def write_run_tree(rows: DataFrame, root: str, kind: str, with_support: bool, levels: DataFrame | None = None) -> None:
+    """Write ``(run_id, k, items[, support])`` as text folders ``<root>/<run>/<kind><k>``.
+
+    One partitioned write serves all runs; its folders then move to their names. ``levels``
+    (``run_id, k``) lists folders that must exist: a level without rows holds only a marker
+    file. An existing level folder is an error. Signs that a file name cannot hold are escaped
+    in a run's folder name as Spark does it for partitions.
     """
-    lines = spark.read.option("recursiveFileLookup", "true").text(root)
-    return lines.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+    spark = rows.sparkSession
+    jvm, fs = spark.sparkContext._jvm, file_system(spark, root)
+    path = jvm.org.apache.hadoop.fs.Path
+    staged = f"{root.rstrip('/')}/_staged-{uuid.uuid4().hex[:12]}"
+    line = item_line(F.col("items"), F.col("support")) if with_support else item_line(F.col("items"))
+    level = F.concat(F.lit(kind), F.col("k").cast("string"))
+    rows.select(F.col("run_id").alias("run"), level.alias("level"), line.alias("value")).write.partitionBy(
+        "run", "level").text(staged)
+    finish = lambda folder: fs.create(path(folder, "_SUCCESS")).close()
+    for run in fs.listStatus(path(staged)):
+        if not run.isDirectory():
+            continue
+        for found in fs.listStatus(run.getPath()):
+            target = path(path(root, run.getPath().getName().partition("=")[2]), found.getPath().getName().partition("=")[2])
+            if fs.exists(target):
+                raise FileExistsError(f"level folder already exists: {target.toString()}")
+            fs.mkdirs(target.getParent())
+            if not fs.rename(found.getPath(), target):
+                raise OSError(f"cannot write level folder {target.toString()}")
+            finish(target)
+    fs.delete(path(staged), True)
+    if levels is not None:
+        escape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+        for row in levels.select("run_id", "k").distinct().toLocalIterator():  # one row for each folder
+            target = path(path(root, escape(row["run_id"])), f"{kind}{row['k']}")
+            if not fs.exists(target):
+                fs.mkdirs(target)
+                finish(target)
+
+
+def saved_level_folders(spark: SparkSession, root: str) -> list[tuple[str, str]]:
+    """The ``(run, level)`` folders below ``root``, also those that hold only a marker file."""
+    fs = file_system(spark, root)
+    below = lambda folder: [x.getPath() for x in fs.listStatus(folder) if x.isDirectory()]
+    top = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    return sorted((run.getName(), level.getName()) for run in below(top) for level in below(run))
 
 
 def write_level_folders(levels: dict[int, DataFrame], root: str, kind: str = "K", with_support: bool = True) -> list[str]:

@@ -10,12 +10,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path`` (local, HDFS, S3 or any Hadoop URI)."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system (local, HDFS, S3 or any Hadoop URI)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    """True when ``path`` exists on its file system."""
+    return bool(file_system(spark, path).exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)))
 
 
 def require_new_folder(spark: SparkSession, path: str) -> None:
