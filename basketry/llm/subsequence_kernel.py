@@ -40,9 +40,29 @@ def fold(word: str) -> str:
     return "".join(filter(str.isalpha, word))
 
 
-def _codes(word: str) -> list[int]:
-    """Letters as numbers, between marks for the word's beginning (30) and end (31)."""
-    return [30, *(ord(c) - 97 if "a" <= c <= "z" else 26 + ord(c) % 4 for c in word), 31]
+def _codes(words: Sequence[str], length: int) -> np.ndarray:
+    """Letters as numbers, between marks for the word's beginning (30) and end (31), a row for each word."""
+    points = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, length)
+    letters = np.where((points >= 97) & (points < 123), points - 97, 26 + points % 4).astype(np.int32)
+    return np.pad(letters, ((0, 0), (1, 1)), constant_values=((0, 0), (30, 31)))
+
+
+def _norms(codes: np.ndarray) -> np.ndarray:
+    """Square roots of the kernel of each word with itself.
+
+    Starting from all pairs of equal letters, common subsequences grow by one letter twice; a
+    step loses ``DECAY`` for each letter that it skips on either side.
+    """
+    n = codes.shape[1]
+    step = np.subtract.outer(np.arange(n), np.arange(n))
+    step = np.where(step > 0, DECAY ** (np.maximum(step, 1) - 1.0), 0).astype(np.float32).T
+    same = (codes[:, :, None] == codes[:, None]).astype(np.float32)
+    grown = same
+    for _ in range(2):
+        for _ in range(2):  # once on either side: the array is symmetric, so it turns after each
+            grown = (grown.reshape(-1, n) @ step).reshape(same.shape).swapaxes(1, 2)
+        grown = grown * same
+    return np.sqrt(grown.sum(axis=(1, 2), dtype=np.float64))
 
 
 @lru_cache(maxsize=None)
@@ -59,19 +79,9 @@ def _by_length(words: Sequence[str]):
         at = np.flatnonzero(sizes == length)
         places, weights = _triples(int(length))
         for rows in np.array_split(at, len(at) * len(weights) // 2_000_000 + 1):
-            codes = np.array([_codes(words[i]) for i in rows])
+            codes = _codes([words[i] for i in rows], int(length))
             features = (codes[:, places[:, 0]] * _LETTERS + codes[:, places[:, 1]]) * _LETTERS + codes[:, places[:, 2]]
-            # A triple that a word holds several times is one feature with the sum of the weights.
-            order = np.argsort(features, axis=1)
-            sums = np.cumsum(weights[order], axis=1, dtype=np.float64)
-            sorted_features = np.take_along_axis(features, order, 1)
-            last = np.ones(features.shape, dtype=bool)
-            last[:, :-1] = sorted_features[:, 1:] != sorted_features[:, :-1]
-            row, column = np.nonzero(last)
-            ends = sums[row, column]
-            values = ends - np.where(np.append(True, row[1:] != row[:-1]), 0, np.append(0, ends[:-1]))
-            norms = np.sqrt(np.bincount(row, values**2, len(rows)))
-            yield rows, features, weights, norms
+            yield rows, features, weights, _norms(codes)
 
 
 def _similarity(words: Sequence[str], tables: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ import hashlib
 import os
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 import xxhash
@@ -18,6 +19,7 @@ from basketry.llm.repeated_passages import drop_repeated_passages
 from basketry.llm.repetition import repetition_rules
 from basketry.llm.sharding import assign_shards
 from basketry.llm.simhash import near_duplicates
+from basketry.llm.subsequence_kernel import DECAY, _codes, _norms
 from basketry.sources.tables import read_table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -206,3 +208,13 @@ def test_no_documents(spark):
     empty = no_documents(spark)
     for operator in (repetition_rules, exact_duplicates, drop_repeated_passages, near_duplicates, find_personal_data, assign_shards):
         assert operator(empty).count() == 0
+
+
+def test_kernel_norms_match_a_count_of_all_triples():
+    for word in ("abc", "banana", "aaaaaaa", "mississippi"):
+        codes = _codes([word], len(word))
+        features: dict = {}
+        for a, b, c in combinations(range(len(word) + 2), 3):
+            key = tuple(codes[0, [a, b, c]])
+            features[key] = features.get(key, 0) + DECAY ** (c - a - 2)
+        assert abs(_norms(codes)[0] - sum(x * x for x in features.values()) ** 0.5) < 1e-5
