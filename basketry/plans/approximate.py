@@ -4,33 +4,29 @@ A day basket is the set of distinct articles of one ``(t_dat, customer_id)``; ro
 null customer or article are ignored, as in the exact jobs. ``N`` is the number of baskets
 and ``s = max(2, ceil(N / 1000))`` the day-basket threshold.
 
-* :func:`approx_basket_count` estimates the distinct counts with HyperLogLog++ sketches.
-* :func:`approx_item_support` bounds the memory of item counting with Misra-Gries
-  counters, sized so that every estimate is within ``N / 5000`` of the true support.
+* :func:`approx_basket_count` estimates the distinct counts with HyperLogLog sketches.
+* :func:`approx_item_support` counts articles against an estimated basket total.
 * :func:`approx_frequent_pairs` counts pairs in a hash sample of the baskets, with a
   sampling rate chosen so that a pair at the threshold is expected in about
-  :data:`PAIR_SAMPLE_HITS` sampled baskets. When that rate would be 1 (small logs) the
-  exact pair count is run instead.
+  :data:`PAIR_SAMPLE_HITS` sampled baskets; a small log is sampled whole.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators.baskets import build_baskets
-from basketry.operators.sketches import heavy_hitters, sample_by_key
+from basketry.operators.sketches import sample_by_key
 from basketry.plans.miner import mine_itemsets
-from basketry.plans.purchases import BASKET_KEY, DAY_BASKET_DIVISOR, day_threshold, mine_day_baskets, purchases
-from basketry.session import materialize
-
-#: Relative standard error of the HyperLogLog++ sketches (about 0.5%, so a 2% error is
-#: four standard errors away).
-COUNT_RSD = 0.005
-#: Item-support error allowed, as a share of the basket count: e = N / 5000.
-ITEM_ERROR_DIVISOR = 5000
+from basketry.plans.purchases import BASKET_KEY, DAY_BASKET_DIVISOR, purchases
+
+#: Size of the HyperLogLog sketches, as a power of two. The standard error is about 0.4%, so a
+#: 2% error is five of them away.
+SKETCH_BITS = 16
+#: Articles are kept from this share of the threshold ``s`` on: halfway between those that must
+#: be returned (support >= s) and those that must not (< s - N / 5000, which is 0.8 s).
+ITEM_KEEP_SHARE = 0.9
 #: Expected number of sampled baskets holding a pair of support ``s``. At 5000 hits the
 #: relative standard error of a pair at ``s / 2`` is 2%, a fifth of the 10% allowed.
 PAIR_SAMPLE_HITS = 5000
@@ -43,64 +39,55 @@ def kept_purchases(spark: SparkSession, folder: str) -> DataFrame:
     return purchases(spark, folder).select(*BASKET_KEY, "article_id")
 
 
+def _distinct(*columns: str) -> Column:
+    """Estimated number of distinct values of the columns taken together."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns), SKETCH_BITS))
+
+
+def _basket_total(rows: DataFrame) -> tuple[int, int]:
+    """The estimated number of baskets, and the threshold ``s`` that follows from it."""
+    n = rows.agg(_distinct(*BASKET_KEY)).first()[0] or 0
+    return n, max(2, -(-n // DAY_BASKET_DIVISOR))
+
+
 def approx_basket_count(spark: SparkSession, folder: str) -> DataFrame:
     """One row: estimated numbers of baskets, buying customers and articles sold.
 
     A single aggregation whose partial step builds fixed-size sketches per task; repeated
     rows hash to the same register and change nothing.
     """
-    rows = kept_purchases(spark, folder)
-    return rows.agg(
-        F.approx_count_distinct(F.struct(*BASKET_KEY), COUNT_RSD).cast("double").alias("n_baskets"),
-        F.approx_count_distinct("customer_id", COUNT_RSD).cast("double").alias("n_customers"),
-        F.approx_count_distinct("article_id", COUNT_RSD).cast("double").alias("n_articles"),
+    return kept_purchases(spark, folder).agg(
+        _distinct(*BASKET_KEY).cast("double").alias("n_baskets"),
+        _distinct("customer_id").cast("double").alias("n_customers"),
+        _distinct("article_id").cast("double").alias("n_articles"),
     )
 
 
 def approx_item_support(spark: SparkSession, folder: str) -> DataFrame:
-    """Articles with estimated support ``>= s - N/10000``, each estimate within N/10000.
-
-    The distinct ``(basket, article)`` rows are built once (map-side deduplication, then a
-    shuffle on the triple, which spreads a hot article over all tasks) and written out.
-    With ``M`` such rows, Misra-Gries counters of capacity ``ceil(10000 * M / N)`` per task
-    undercount each article by at most ``N / 10000``, half the allowed error, so:
-    every article of support ``>= s`` is returned, none below ``s - N/5000`` is, and every
-    returned support is within ``N / 5000``. Only three scalars reach the Python driver.
+    """Articles whose support comes near or reaches ``s``, without an exact count of the baskets.
+
+    Every article of support ``>= s`` is returned and none below ``s - N / 5000``; the supports
+    themselves are exact. Repeated rows are removed before the shuffle, which goes by basket
+    and article, so a hot article spreads over all tasks.
     """
     rows = kept_purchases(spark, folder)
-    pairs = materialize(rows.distinct(), "basket-articles")
-    n_pairs = pairs.count()
-    n_baskets = pairs.select(*BASKET_KEY).distinct().count()
-    if n_baskets == 0:
-        return pairs.select("article_id", F.lit(0).cast("bigint").alias("support")).where(F.lit(False))
-    threshold = max(2, -(-n_baskets // DAY_BASKET_DIVISOR))
-    capacity = max(1, -(-2 * ITEM_ERROR_DIVISOR * n_pairs // n_baskets))
-    slack = n_pairs / (capacity + 1)
-    counts = heavy_hitters(pairs, "article_id", capacity)
-    return counts.where(F.col("count") >= F.lit(threshold - slack)).select(
-        "article_id", F.col("count").alias("support")
-    )
+    _, threshold = _basket_total(rows)
+    counts = rows.distinct().groupBy("article_id").agg(F.count(F.lit(1)).alias("support"))
+    return counts.where(F.col("support") >= ITEM_KEEP_SHARE * threshold)
 
 
 def approx_frequent_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Article pairs with estimated support near or above ``s``; support as a double.
 
-    ``N`` is first estimated by a HyperLogLog++ sketch, which gives ``s`` and the sampling
-    rate ``p = PAIR_SAMPLE_HITS / s``. Baskets are sampled by a hash of their key at the
-    scan, so all rows of a sampled basket are kept and nothing else is shuffled. Pairs
-    are counted in the sample by the level-wise miner (trimmed to frequent items first),
-    scaled by the realised sampling share and kept at ``0.75 * s``. When ``p >= 1`` the
-    sample would be the whole log and the exact miner answers instead.
+    A sketch estimates ``N``, which gives ``s`` and the sampling rate. Baskets are sampled by a
+    hash of their key at the scan, so all rows of a sampled basket are kept and nothing else is
+    shuffled. Pairs are counted in the sample, scaled by its realised share and kept from
+    ``0.75 * s`` on.
     """
     rows = kept_purchases(spark, folder)
-    n_est = rows.agg(F.approx_count_distinct(F.struct(*BASKET_KEY), COUNT_RSD).alias("n")).first()["n"] or 0
-    s_est = max(2, math.ceil(n_est / DAY_BASKET_DIVISOR))
-    rate = PAIR_SAMPLE_HITS / s_est
-    if rate >= 1.0:
-        result = mine_day_baskets(rows, "article_id", day_threshold, max_k=2)
-        pairs = result.itemsets.where(F.col("k") == 2)
-        return pairs.select("items", F.col("support").cast("double").alias("support"))
-    return sampled_pair_support(rows, BASKET_KEY, "article_id", rate, n_est, PAIR_KEEP_SHARE * s_est)
+    n_baskets, threshold = _basket_total(rows)
+    rate = min(1.0, PAIR_SAMPLE_HITS / threshold)
+    return sampled_pair_support(rows, BASKET_KEY, "article_id", rate, n_baskets, PAIR_KEEP_SHARE * threshold)
 
 
 def sampled_pair_support(rows: DataFrame, keys: list[str], item: str, rate: float, n_baskets: float,
@@ -116,10 +103,10 @@ def sampled_pair_support(rows: DataFrame, keys: list[str], item: str, rate: floa
     sample = sample_by_key(rows, keys, rate)
     baskets = build_baskets(sample, keys, item=item, distinct=True)
     result = mine_itemsets(baskets.select("items"), lambda n: F.greatest(
-        F.lit(1).cast("bigint"), F.floor(F.lit(keep_from) * n / F.lit(float(n_baskets))).cast("bigint")), max_k=2)
+        F.lit(1).cast("bigint"), F.ceil(F.lit(keep_from) * n / F.lit(float(n_baskets)) - F.lit(1e-6)).cast("bigint")), max_k=2)
     share = (result.n_baskets or 0) / n_baskets if n_baskets else 0.0
     pairs = result.itemsets.where(F.col("k") == 2)
     if share == 0:
         return pairs.select("items", F.col("support").cast("double").alias("support")).where(F.lit(False))
     estimate = F.col("support").cast("double") / F.lit(share)
-    return pairs.select("items", estimate.alias("support")).where(F.col("support") >= F.lit(keep_from))
+    return pairs.select("items", estimate.alias("support")).where(F.col("support") >= F.lit(keep_from * (1 - 1e-6)))
