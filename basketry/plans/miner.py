@@ -6,7 +6,7 @@ Plan, for baskets given as rows with an ``items`` array (and optional grouping c
 1. Canonicalize every basket and fold identical baskets into one row with a weight.
    This is one aggregation whose partial step runs before the shuffle.
 2. Level 1: explode and count items (partial + final aggregate), keep the frequent ones.
-3. Trim every basket to its frequent items (broadcast semi join when level 1 is small),
+3. Trim every basket to its frequent items (a semi join, broadcast when level 1 is small),
    fold identical trimmed baskets again and keep those with two or more items. Items
    that are not frequent can be in no frequent set, so every later level reads this
    smaller table.
@@ -28,7 +28,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,54 +85,16 @@ def fold_baskets(baskets: DataFrame, by: Sequence[str] = (), items: str = "items
     return canon.groupBy(*by, "items").agg(F.count(F.lit(1)).alias("w"))
 
 
-#: Largest number of distinct frequent items that trimming inlines into the task's
-#: expression as a hash set (a few bytes each). Above it, trimming joins the exploded
-#: baskets with the frequent items instead.
-INLINE_ITEM_LIMIT = 10_000
-
-
-def _sql_literal(value) -> str | None:
-    """``value`` as a Spark SQL literal, for integers and strings; None for other types."""
-    if isinstance(value, bool):
-        return None
-    if isinstance(value, int):
-        return str(value)
-    if isinstance(value, str):
-        escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n").replace("\r", "\\r")
-        return f"'{escaped}'"
-    return None
-
-
-def _keep_items_in(values: list, items: str = "items") -> Column | None:
-    """``filter(items, x -> x IN (values))`` built as one SQL expression (one call, not one per value)."""
-    literals = [_sql_literal(v) for v in values]
-    if not literals or any(lit is None for lit in literals):
-        return None
-    return F.expr(f"filter({items}, x -> x IN ({', '.join(literals)}))")
-
-
 def trim_baskets(folded: DataFrame, frequent_items: DataFrame, n_frequent: int, by: Sequence[str] = (),
                  min_size: int = 2) -> DataFrame:
     """Drop every item that is not in ``frequent_items`` (``by..., item``) from folded baskets.
 
-    When at most :data:`INLINE_ITEM_LIMIT` items are frequent (``n_frequent`` is their
-    counted number), the distinct frequent items are inlined as a hash set and each basket
-    is filtered in place: a narrow, per-row step with no shuffle before the re-fold. With
-    groups the set is the union over the groups; an item kept in a group where it is not
-    frequent cannot reach that group's threshold in any itemset, so results are the same.
-
-    Above the limit each folded basket gets a row id (stable, since the input is a written
-    table), is exploded, semi-joined with the frequent items and regrouped on its id.
-    Either way, baskets left with fewer than ``min_size`` items are dropped and equal
-    results are folded again.
+    Each folded basket gets a row id (stable, since the input is a written table), is exploded,
+    semi-joined with the frequent items and regrouped on its id. Baskets left with fewer than
+    ``min_size`` items are dropped and equal results are folded again. ``n_frequent``, the
+    counted number of frequent items, decides only whether they may be broadcast.
     """
     by = list(by)
-    if n_frequent <= INLINE_ITEM_LIMIT:
-        values = [row[0] for row in frequent_items.select("item").distinct().collect()]
-        keep = _keep_items_in(values)
-        if keep is not None:
-            kept = folded.select(*by, keep.alias("items"), "w").where(F.size("items") >= min_size)
-            return kept.groupBy(*by, "items").agg(F.sum("w").alias("w"))
     ided = folded.withColumn("_bid", F.monotonically_increasing_id())
     exploded = ided.select(*by, "_bid", "w", F.explode("items").alias("item"))
     kept = exploded.join(sized_broadcast(frequent_items.select(*by, "item"), n_frequent), on=[*by, "item"],

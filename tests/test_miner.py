@@ -118,17 +118,14 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark):
     assert "Cartesian" not in plan and "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
-def test_join_trim_path_gives_the_same_itemsets(spark, monkeypatch):
-    import basketry.plans.miner as miner
-
+def test_random_baskets_match_a_plain_search(spark):
     rng = random.Random(4)
     baskets = [[rng.randrange(20) for _ in range(rng.randrange(0, 8))] for _ in range(200)]
     df = spark.createDataFrame([(b,) for b in baskets], "items array<bigint>")
-    monkeypatch.setattr(miner, "INLINE_ITEM_LIMIT", 0)
     assert _found(mine_itemsets(df, 5, max_k=3)) == brute_force(baskets, 5, 3)
 
 
-def test_inline_trim_with_awkward_string_items(spark):
+def test_trimming_keeps_awkward_string_items(spark):
     # Made-up item names with quotes, backslashes, line breaks, blanks and non-ASCII letters.
     names = ["it's", "back\\slash", "two\nlines", " padded ", "Crêpe", "x"]
     baskets = [[names[0], names[1], names[2]], [names[0], names[1], names[3]], [names[0], names[1], names[4]],
