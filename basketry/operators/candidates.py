@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.session import sized_broadcast
+from basketry.session import materialize, sized_broadcast
 
 
 def split_prefix(itemsets: DataFrame, items: str = "items", prefix: str = "prefix", last: str = "last") -> DataFrame:
@@ -73,6 +73,6 @@ def prune_candidates(candidates: DataFrame, level: DataFrame, by: Sequence[str]
 def generate_candidates(level: DataFrame, by: Sequence[str] = (), items: str = "items",
                         level_rows: int | None = None) -> DataFrame:
     """Apriori-gen: the (k+1)-sets all of whose k-subsets are in ``level``. Supports are ignored."""
-    joined = join_prefixes(level, by, items)
+    joined = materialize(join_prefixes(level, by, items), "joined")
     return prune_candidates(joined, level.select(*by, items).distinct(), by, items, check="prefix",
                             level_rows=level_rows)

@@ -29,22 +29,6 @@ def _total(weight: str | None) -> Column:
     return F.sum(_weight(weight)).alias("support")
 
 
-def basket_thresholds(baskets: DataFrame, min_support: Threshold, by: Sequence[str] = ()) -> int | DataFrame:
-    """The minimum support: an int, or per ``by`` group a table ``(by..., min_support)``.
-
-    ``min_support`` is a fixed count or a function of the basket count ``n`` (a Column).
-    With no groups the single threshold comes back as a Python int (one scalar row).
-    """
-    by = list(by)
-    if not callable(min_support):
-        return int(min_support)
-    counts = baskets.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
-    table = counts.select(*by, min_support(F.col("n")).cast("bigint").alias("min_support"))
-    if not by:
-        return int(table.first()["min_support"])
-    return table
-
-
 def filter_support(counts: DataFrame, min_support: int | DataFrame, by: Sequence[str] = (),
                    support: str = "support", groups: int | None = None) -> DataFrame:
     """Keep rows whose support reaches the threshold (inclusive)."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.functions import canonical, item_line, relative_support
+from basketry.functions import item_line, relative_support
 from basketry.operators.baskets import (
     dedupe_baskets,
     expand_subsets,
@@ -17,9 +17,10 @@ from basketry.operators.baskets import (
     filter_basket_size,
     sort_basket_items,
 )
+from basketry.operators.candidates import generate_candidates
 from basketry.operators.support import filter_support, item_support, keep_frequent_members
 from basketry.plans.miner import MiningResult, mine_itemsets
-from basketry.session import scratch_path
+from basketry.session import materialize, scratch_path
 from basketry.sources.basket_text import parse_basket_lines
 from basketry.sources.result_text import write_level_folders
 from basketry.sources.tables import read_table, require_new_folder
@@ -98,7 +99,7 @@ def frequent_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def frequent_member_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of each basket whose two items are both frequent at level one."""
     baskets = prepared_baskets(spark, folder)
-    frequent = frequent_items(spark, folder)
+    frequent = materialize(frequent_items(spark, folder), "frequent-items")
     n_frequent = frequent.count()
     kept = keep_frequent_members(baskets, frequent, keep=["file_name", "line_no"], n_frequent=n_frequent)
     return expand_subsets(kept, 2, keep=["file_name", "line_no"])
@@ -168,15 +169,10 @@ def write_itemset_folders(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_candidate_folders(spark: SparkSession, folder: str) -> DataFrame:
     """Write the candidate triples (all three 2-subsets frequent at 100) to folder C3."""
-    baskets = prepared_baskets(spark, folder)
-    result = mine_itemsets(baskets, ORIGINAL_MIN_SUPPORT, max_k=3)
-    root = scratch_path(spark, "candidates")
-    cands = {k: df for k, df in result.candidate_levels.items() if result.candidate_rows.get(k)}
-    write_level_folders(cands, root, "C", with_support=False)
-    c3 = result.candidates.where(F.col("k") == 3)
-    return c3.select("k", item_line(F.col("items")).alias("line"))
-
-
-def canonical_items(df: DataFrame, items: str = "items") -> DataFrame:
-    """Helper for callers holding raw item lists: the canonical form of ``items``."""
-    return df.withColumn(items, canonical(F.col(items)))
+    result = mine_itemsets(prepared_baskets(spark, folder), ORIGINAL_MIN_SUPPORT, max_k=2)
+    if not result.level_rows.get(2):
+        return result.candidates.select("k", item_line(F.col("items")).alias("line"))
+    c3 = materialize(generate_candidates(result.levels[2].select("items"), level_rows=result.level_rows[2]), "triples")
+    if not c3.isEmpty():
+        write_level_folders({3: c3}, scratch_path(spark, "candidates"), "C", with_support=False)
+    return c3.select(F.lit(3).alias("k"), item_line(F.col("items")).alias("line"))

@@ -13,7 +13,7 @@ from basketry.functions import relative_support
 from basketry.operators.baskets import build_baskets, day_customer_key, expand_subsets, order_baskets
 from basketry.plans.miner import MiningResult, mine_itemsets
 from basketry.plans.prepared import write_mining_folders
-from basketry.session import BROADCAST_ROW_LIMIT, scratch_path, sized_broadcast
+from basketry.session import BROADCAST_ROW_LIMIT, materialize, scratch_path, sized_broadcast
 from basketry.sources.basket_text import day_customer_id, read_basket_folder, write_basket_folder
 from basketry.sources.tables import read_table, require_new_folder
 
@@ -49,7 +49,7 @@ def purchase_baskets(spark: SparkSession, folder: str) -> DataFrame:
 
 def prepare_baskets(spark: SparkSession, folder: str) -> DataFrame:
     """Build the day baskets and write them as id-less text lines into a new folder."""
-    baskets = purchase_baskets(spark, folder)
+    baskets = materialize(purchase_baskets(spark, folder), "day-baskets")
     write_basket_folder(baskets, scratch_path(spark, "prepared"))
     return baskets
 
@@ -110,43 +110,65 @@ def read_prepared_baskets(spark: SparkSession, folder: str) -> DataFrame:
     return back.select("items", F.size("items").cast("int").alias("n"))
 
 
-def merge_baskets(table: DataFrame, late_rows: DataFrame, keys: list[str], item: str) -> tuple[DataFrame, DataFrame]:
-    """Upsert late rows into a basket table ``(keys..., items)``.
+def changed_baskets(table: DataFrame, late_rows: DataFrame, keys: list[str], item: str) -> DataFrame:
+    """The baskets of a table ``(keys..., items)`` that gain rows, as they are afterwards.
 
-    Returns ``(merged_table, changed)``: ``changed`` has one row per basket that gained rows,
-    with its full items, ``is_new`` and ``n_late``; ``merged_table`` is the table with those
-    baskets replaced or inserted and every other basket untouched. Only the late baskets
-    are joined to the table, and the untouched rest passes through an anti join.
+    Returns ``(keys..., items, is_new, n_late)``; ``n_late`` is the number of rows gained. Only
+    baskets with late rows are looked up in the table.
     """
     late = build_baskets(late_rows, keys, item=item, items="_late").withColumn("n_late", F.size("_late"))
     joined = late.join(table.withColumnRenamed("items", "_old"), on=keys, how="left")
-    changed = joined.select(
+    return joined.select(
         *keys,
         F.array_sort(F.concat(F.coalesce("_old", F.array().cast(late.schema["_late"].dataType)), "_late")).alias("items"),
         F.col("_old").isNull().alias("is_new"),
         F.col("n_late").cast("bigint").alias("n_late"),
     )
-    untouched = table.join(late.select(*keys), on=keys, how="left_anti")
-    merged = untouched.unionByName(changed.select(*keys, "items"))
-    return merged, changed
+
+
+def write_days(baskets: DataFrame, path: str, version: int = 0) -> None:
+    """Add day baskets to the table at ``path`` as the given version of their days.
+
+    Nothing is overwritten: an existing version is an error. Rows are rebalanced by day first,
+    so small days share a task and a large one is split.
+    """
+    rows = baskets.select(*BASKET_KEY, "items").hint("rebalance", "t_dat")
+    rows.write.partitionBy("t_dat").parquet(f"{path}/version={version}")
+
+
+def read_days(spark: SparkSession, path: str) -> DataFrame:
+    """The basket table at ``path``: every day in its latest version, which ``version`` names."""
+    table = spark.read.schema("customer_id string, items array<bigint>, version int, t_dat date").parquet(path)
+    latest = table.groupBy("t_dat").agg(F.max("version").alias("version"))
+    return table.join(F.broadcast(latest), ["t_dat", "version"])  # one row per day
+
+
+def merge_into_days(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """Upsert purchase rows into the basket table at ``path``; returns the baskets changed.
+
+    Only the days that gain rows are rewritten, as a new version.
+    """
+    table = read_days(spark, path)
+    version = table.agg(F.max("version")).first()[0]
+    changed = materialize(changed_baskets(table.drop("version"), rows, BASKET_KEY, "article_id"), "changed-baskets")
+    days = F.broadcast(changed.select("t_dat").distinct())
+    rest = table.join(days, "t_dat", "left_semi").join(changed, BASKET_KEY, "left_anti")
+    merged = rest.select(*BASKET_KEY, "items").unionByName(changed.select(*BASKET_KEY, "items"))
+    write_days(merged, path, 0 if version is None else version + 1)
+    return changed
 
 
 def merge_late_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Build the basket table from rows loaded before the cutoff, then merge the later rows.
 
-    Both tables are written below the checkpoint folder; the baskets the merge inserted
-    or changed are returned.
+    The table is written below the checkpoint folder; the baskets the merge inserted or
+    changed are returned.
     """
     rows = purchases(spark, folder)
     cutoff = F.to_timestamp(F.lit(LATE_CUTOFF))
-    before = build_baskets(rows.where(F.col("ingested_at") < cutoff), BASKET_KEY, item="article_id")
-    base = scratch_path(spark, "merge")
-    before.write.parquet(f"{base}/before")
-    table = spark.read.parquet(f"{base}/before")
-    late = rows.where(F.col("ingested_at") >= cutoff).select(*BASKET_KEY, "article_id")
-    merged, changed = merge_baskets(table, late, BASKET_KEY, "article_id")
-    merged.write.parquet(f"{base}/after")
-    return changed
+    path = scratch_path(spark, "basket-table")
+    write_days(build_baskets(rows.where(F.col("ingested_at") < cutoff), BASKET_KEY, item="article_id"), path)
+    return merge_into_days(spark, path, rows.where(F.col("ingested_at") >= cutoff))
 
 
 def mine_day_baskets(rows: DataFrame, item: str, min_support, max_k: int | None, by: list[str] | None = None) -> MiningResult:

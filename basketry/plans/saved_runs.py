@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions import canonical, digits_only, item_line, relative_support, tokens
+from basketry.operators.baskets import expand_subsets
 from basketry.operators.candidates import generate_candidates, group_by_prefix, join_prefixes, prune_candidates, split_prefix
 from basketry.operators.support import candidate_support, contained_candidates
 from basketry.plans.miner import fold_baskets
@@ -97,13 +98,13 @@ def generate_saved_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def generate_pairs_from_items(spark: SparkSession, folder: str) -> DataFrame:
-    """Every pair of distinct saved level-one items of each run (an empty-prefix join)."""
-    singles = saved_sets(spark, folder).where(F.col("k") == 1).select("run_id", "items")
-    items = singles.select("run_id", F.element_at("items", 1).alias("item")).distinct()
-    a = items.select("run_id", F.col("item").alias("_a"))
-    b = items.select("run_id", F.col("item").alias("_b"))
-    pairs = a.join(b, "run_id").where(F.col("_a") < F.col("_b"))
-    return pairs.select("run_id", F.array("_a", "_b").alias("items"))
+    """Every pair of distinct saved level-one items of each run.
+
+    A run's items are one list, no longer than the catalogue, whose pairs are spread over tasks.
+    """
+    singles = saved_sets(spark, folder).where(F.col("k") == 1)
+    items = singles.groupBy("run_id").agg(F.collect_set(F.element_at("items", 1)).alias("items"))
+    return expand_subsets(items, 2, keep=RUN)
 
 
 def folded_prepared(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,3 +288,16 @@ def resume_stopped_run(spark: SparkSession, folder: str, max_k: int = RESUME_MAX
     for df in found_levels[1:]:
         result = result.unionByName(df)
     return result
+
+
+def load_result_folder(spark: SparkSession, root: str) -> DataFrame:
+    """All sets saved below ``root``, a folder of ``<run>/K<k>`` and ``<run>/C<k>`` folders.
+
+    Lines that do not fit their folder are written to a table of their own with their path, as
+    are the level folders that hold no set.
+    """
+    sets, aside = result_text.load_result_tree(spark, root)
+    sets = materialize(sets, "loaded-sets")
+    materialize(aside, "lines-set-aside")
+    materialize(result_text.folders_without_sets(spark, root, sets), "folders-without-sets")
+    return sets

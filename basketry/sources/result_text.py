@@ -175,6 +175,14 @@ def saved_level_folders(spark: SparkSession, root: str) -> list[tuple[str, str]]
     return sorted((run.getName(), level.getName()) for run in below(top) for level in below(run))
 
 
+def folders_without_sets(spark: SparkSession, root: str, sets: DataFrame) -> DataFrame:
+    """The level folders below ``root`` from which no set was loaded: ``run_id, kind, k``."""
+    found = spark.createDataFrame(saved_level_folders(spark, root), "run_id string, level string")
+    part = lambda i: F.regexp_extract("level", "^([KC])([0-9]+)$", i)
+    levels = found.select("run_id", part(1).alias("kind"), part(2).try_cast("int").alias("k")).where("kind <> ''")
+    return levels.join(sets.select("run_id", "kind", "k").distinct(), ["run_id", "kind", "k"], "left_anti")
+
+
 def write_level_folders(levels: dict[int, DataFrame], root: str, kind: str = "K", with_support: bool = True) -> list[str]:
     """Write each level as text folder ``<root>/<kind><k>``; return the folders written.
 

@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from basketry.operators.baskets import build_baskets, expand_subsets
+from basketry.operators.support import item_support, keep_frequent_members
 from basketry.plans.purchases import BASKET_KEY, day_threshold, mine_day_baskets
 from basketry.sources.tables import path_exists
 
@@ -190,8 +191,13 @@ def current_item_support(spark: SparkSession, out: str) -> DataFrame:
 # Daily pairs --------------------------------------------------------------------------
 
 def day_pairs(baskets: DataFrame, min_support: int = DAILY_PAIR_MIN_SUPPORT) -> DataFrame:
-    """``(t_dat, items=[a, b], support)`` for pairs in at least ``min_support`` baskets of a day."""
-    pairs = expand_subsets(baskets, 2, keep=["t_dat"])
+    """``(t_dat, items=[a, b], support)`` for pairs in at least ``min_support`` baskets of a day.
+
+    Articles in fewer of the day's baskets are dropped before any pair is formed.
+    """
+    singles = item_support(baskets, by=["t_dat"]).where(F.col("support") >= min_support)
+    kept = keep_frequent_members(baskets, singles, keep=BASKET_KEY, by=["t_dat"])
+    pairs = expand_subsets(kept, 2, keep=["t_dat"])
     counts = pairs.groupBy("t_dat", "items").agg(F.count(F.lit(1)).alias("support"))
     return counts.where(F.col("support") >= min_support)
 
