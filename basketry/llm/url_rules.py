@@ -34,39 +34,50 @@ DEFAULT_VERDICT = "allow"
 
 
 def rule_globs(site: str) -> list[str]:
-    """Wildcard patterns of a rule: its host itself, and all subdomains."""
-    return [f"{site}*", f"*.{site}*"]
+    """Wildcard patterns of a rule: its host itself, and all subdomains.
+
+    They fit texts of a host, a ``/`` that ends it, and the path.
+    """
+    host, slash, path = site.partition("/")
+    return [f"{host}/{slash}{path}*", f"*.{host}/{slash}{path}*"]
 
 
 class GlobAutomaton:
     """Matches texts against many patterns with ``*`` (any characters) and ``?`` (any one).
 
+    In a pattern with a ``/``, wildcards before the first one match no ``/``: they stay in the host.
+
     Each literal or ``?`` of a pattern is one bit in a row of 64-bit words, after a start bit.
     A text advances all patterns by one shift and one AND per character; a bit that stands
-    before a ``*`` stays set. Many texts are advanced side by side.
+    before a ``*`` stays set, in the host until a ``/`` clears it. Many texts are advanced side by side.
     """
 
     def __init__(self, patterns: Sequence[str]) -> None:
         symbols: list[str | None] = []
-        starts, loops, finals = [], [], []
+        starts, loops, finals, in_host = [], [], [], set()
         for pattern in patterns:
             starts.append(len(symbols))
             symbols.append(None)
-            for c in pattern:
+            host_end = pattern.find("/")
+            for i, c in enumerate(pattern):
                 if c == "*":
                     loops.append(len(symbols) - 1)
                 else:
                     symbols.append(c)
+                if i < host_end and c in "*?":
+                    in_host.add((c, len(symbols) - 1))
             finals.append(len(symbols) - 1)
         self.words = len(symbols) // 64 + 1
         self.finals = np.array(finals, dtype=np.int64)
-        self.starts, self.loops = self._mask(starts), self._mask(loops)
+        self.starts = self._mask(starts)
         self.alphabet = np.array(sorted({ord(c) for c in symbols if c and c != "?"}), dtype=np.uint32)
         any_one = [i for i, c in enumerate(symbols) if c == "?"]
         # One mask per character of the patterns, and a last one for all other characters.
+        wild = lambda x, kind, bits: [i for i in bits if x != ord("/") or (kind, i) not in in_host]
         self.masks = np.stack([
-            self._mask([i for i, c in enumerate(symbols) if c == chr(x)] + any_one) for x in self.alphabet
+            self._mask([i for i, c in enumerate(symbols) if c == chr(x)] + wild(x, "?", any_one)) for x in self.alphabet
         ] + [self._mask(any_one)])
+        self.loops = np.stack([self._mask(wild(x, "*", loops)) for x in self.alphabet] + [self._mask(loops)])
 
     def _mask(self, bits: Sequence[int]) -> np.ndarray:
         mask = np.zeros(self.words, dtype=np.uint64)
@@ -88,7 +99,8 @@ class GlobAutomaton:
             now = state[:n]
             moved = now << np.uint64(1)
             moved[:, 1:] |= now[:, :-1] >> np.uint64(63)
-            state[:n] = (moved & self.masks[symbols[begin[:n] + i]]) | (now & self.loops)
+            read = symbols[begin[:n] + i]
+            state[:n] = (moved & self.masks[read]) | (now & self.loops[read])
         found = np.empty((len(texts), len(self.finals)), dtype=bool)
         found[order] = (state[:, self.finals // 64] >> (self.finals % 64).astype(np.uint64)) & np.uint64(1)
         return found
@@ -117,7 +129,7 @@ def judge_urls(pages: DataFrame, id: str = "page_id", url: str = "url", rules: S
         sites = [rule.site for rule in ranked] + [None]
         verdicts = [rule.verdict for rule in ranked] + [default]
         for batch in batches:
-            texts = [h + p for h, p in zip(batch["host"].to_pylist(), batch["path"].to_pylist())]
+            texts = [f"{h}/{p}" for h, p in zip(batch["host"].to_pylist(), batch["path"].to_pylist())]
             fits = automaton.match(texts).reshape(len(texts), len(ranked), 2).any(axis=2)
             best = np.where(fits.any(axis=1), fits.argmax(axis=1), len(ranked)) if ranked else np.zeros(len(texts), int)
             yield pa.RecordBatch.from_arrays(

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from basketry.llm.mixture import mix_sources
 from basketry.llm.packing import pack_documents
 from basketry.llm.toxicity import fit_toxicity, score_toxicity
-from basketry.llm.url_rules import RULES, GlobAutomaton, judge_urls
+from basketry.llm.url_rules import RULES, GlobAutomaton, Rule, judge_urls
 from basketry.sources.tables import read_table
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -54,6 +54,18 @@ def test_url_rules(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
 
 
+def test_url_rules_keep_to_the_host(spark):
+    def judged(urls, **kwargs):
+        pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").coalesce(1)
+        return [(r["rule"], r["verdict"]) for r in judge_urls(pages, **kwargs).orderBy("page_id").collect()]
+
+    urls = ["http://a.net/x.com/de/1", "http://web.archive.org/web/2020/http://www.example.org/es/a", "http://a.com/de/x.org/"]
+    assert judged(urls) == [(None, "allow"), ("org/", "allow"), ("com/de/", "block")]
+    # A rule without a path fits its host up to the end.
+    urls = ["http://b.org", "http://a.b.org/x", "http://b.organic.net/", "http://a.net/b.org"]
+    assert judged(urls, rules=[Rule("b.org", "block")]) == [("b.org", "block")] * 2 + [(None, "allow")] * 2
+
+
 def test_mix_comes_near_its_targets(spark, data_dir):
     docs = read_table(spark, os.path.join(data_dir, "sf0.01"), "documents")
     rows = mix_sources(docs).join(docs.select("doc_id", "source"), "doc_id").collect()
