@@ -24,6 +24,11 @@ class Kind(NamedTuple):
     second start inside a run that has failed as a whole (``\\G`` allows the rest of a run
     after a match). ``trigger`` is a text that every match contains. ``confirms`` tests a
     match. The score is ``score``, raised by 0.3 when ``context`` occurs nearby.
+
+    Where the end of a span shows only by its checksum, ``pattern`` matches the beginning and
+    has the longest possible rest as its first group, in a lookahead. ``whole`` then gets both
+    joined and returns ``value``, the part that is the span, and ``sure``, or null. Of
+    overlapping spans a sure one counts, otherwise the first.
     """
 
     name: str
@@ -33,6 +38,7 @@ class Kind(NamedTuple):
     score: float
     context: str
     always: bool
+    whole: Callable[[Column], Column] | None = None
 
 
 def _digits(x: Column) -> Column:
@@ -55,6 +61,30 @@ def passes_mod_97(account: Column) -> Column:
     return F.aggregate(F.transform(F.split(moved, ""), value), F.lit(0), step) == 1
 
 
+#: Characters of an IBAN by country.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}.items() for country in countries.split()}
+
+
+def iban_in(text: Column) -> Column:
+    """The IBAN that ``text`` begins with, where other capitals or digits may follow; else null.
+
+    Of the beginnings that end at a blank or the end and pass the checksum, the one with the
+    length of its country is sure; if there is none, the longest counts.
+    """
+    groups = F.split(text, " ")
+    beginnings = F.transform(groups, lambda _, i: F.array_join(F.slice(groups, F.lit(1), i + 1), " "))
+    size = lambda x: F.length(F.translate(x, " ", ""))
+    lengths = F.create_map(*[F.lit(x) for pair in IBAN_LENGTHS.items() for x in pair])
+    sure = lambda x: F.coalesce(size(x) == F.try_element_at(lengths, F.substring(x, 1, 2)), F.lit(False))
+    valid = F.filter(beginnings, lambda x: (size(x) >= 12) & passes_mod_97(x))
+    return F.array_max(F.transform(valid, lambda x: F.struct(sure(x).alias("sure"), x.alias("value"))))
+
+
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 KINDS = (
@@ -66,8 +96,8 @@ KINDS = (
          lambda x: F.length(_digits(x)).between(16, 19) & passes_luhn(_digits(x)), 0.7, "card|visa|credit|pay", True),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+",
          lambda x: F.length(_digits(x)).between(8, 15), 0.6, "phone|call|tel|mobile", True),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b", None,
-         passes_mod_97, 0.8, "iban|bank|account|konto", False),
+    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?=((?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?)\b)", None,
+         lambda x: x.isNotNull(), 0.8, "iban|bank|account|konto", False, iban_in),
     Kind("local_phone", r"(?<![+0-9)]\x20?)\([0-9]{3}\)\x20?[0-9]{3}-[0-9]{4}\b", "(",
          lambda x: F.lit(True), 0.3, "phone|call|tel|mobile", False),
 )
@@ -94,12 +124,32 @@ def _located(text: Column, pattern: str) -> Column:
     return F.aggregate(pairs, start, step, lambda state: state["found"])
 
 
+def _completed(text: Column, kind: Kind) -> Column:
+    """The spans of a kind that has ``whole``, as an array of (start, end, value, sure)."""
+    rests = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1))
+    wholes = F.zip_with(_located(text, kind.pattern), rests, lambda x, rest: F.struct(
+        x["start"].alias("start"), kind.whole(F.concat(x["value"], rest)).alias("span")))
+    found = F.transform(F.filter(wholes, lambda x: x["span"].isNotNull()), lambda x: F.struct(
+        x["start"].alias("start"), (x["start"] + F.length(x["span"]["value"])).alias("end"),
+        x["span"]["value"].alias("value"), x["span"]["sure"].alias("sure")))
+
+    def step(kept: Column, x: Column) -> Column:
+        last = F.try_element_at(kept, F.lit(-1))
+        return (
+            F.when(F.coalesce(last["end"] <= x["start"], F.lit(True)), F.concat(kept, F.array(x)))
+            .when(x["sure"] & ~last["sure"], F.concat(F.slice(kept, F.lit(1), F.size(kept) - 1), F.array(x)))
+            .otherwise(kept))
+
+    return F.aggregate(found, F.expr("CAST(array() AS array<struct<start:int,end:int,value:string,sure:boolean>>)"), step)
+
+
 def _spans(text: Column, kind: Kind) -> Column:
     """Confirmed spans of one kind with their score."""
     nearby = lambda x: F.lower(F.concat_ws(" ",
         F.substring(text, F.greatest(x["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(x["start"], F.lit(CONTEXT_CHARS))),
         F.substring(text, x["end"] + 1, F.lit(CONTEXT_CHARS))))
-    confirmed = F.filter(_located(text, kind.pattern), lambda x: kind.confirms(x["value"]))
+    located = _completed(text, kind) if kind.whole else _located(text, kind.pattern)
+    confirmed = F.filter(located, lambda x: kind.confirms(x["value"]))
     scored = F.transform(confirmed, lambda x: F.struct(
         F.lit(kind.name).alias("kind"), x["start"].alias("start"), x["end"].alias("end"),
         (F.lit(kind.score) + F.when(nearby(x).rlike(kind.context), 0.3).otherwise(0.0)).alias("score")))

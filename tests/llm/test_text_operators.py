@@ -189,6 +189,22 @@ def test_personal_data(spark, documents):
     assert "iban:5:32" in added and "local_phone:38:52" in added
 
 
+def test_account_numbers_before_other_capitals_and_digits(spark):
+    # Example numbers with valid checksums in made-up payment lines.
+    belgian, second, german = "BE68 5390 0754 7034", "BE71 0961 2345 6769", "DE89 3704 0044 0532 013000"
+    norwegian, maltese = "NO93 8601 1117 947", "MT84MALT011000012345MTLCAST001S"
+    lines = {
+        f"{belgian} BIC: KREDBEBB": [belgian], f"{belgian}.": [belgian], f"pay {belgian} EUR 250 TODAY": [belgian],
+        f"{belgian} {second} 12": [belgian, second], f"KD12 {belgian} BIC": [belgian], f"{german} BIC X": [german],
+        f"{norwegian} KONTO": [norwegian], f"\U0001F600 {maltese} {belgian.replace(' ', '')} A1": [maltese, belgian.replace(" ", "")],
+        "BE68 5390 0754 7035 BIC": [], "BE68 5390": [], f"{belgian}X": [],
+    }
+    result = find_personal_data(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    found = {r["doc_id"]: [(x["start"], x["end"]) for x in r["findings"] if x["kind"] == "iban"] for r in result.collect()}
+    for i, (line, numbers) in enumerate(lines.items()):
+        assert found[i] == [(line.index(x), line.index(x) + len(x)) for x in numbers], line
+
+
 def test_shards_fit_their_limit(documents):
     df, rows = documents
     result = assign_shards(df, limit=20_000)
