@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from basketry.session import materialize
+from basketry.session import materialize, scratch_path, sized_broadcast
 from basketry.sources.tables import read_table
 
 #: Largest number of text bytes in a shard.
@@ -22,6 +23,17 @@ def _prefix(bits) -> F.Column:
     return F.substring(F.lpad(F.bin("code"), _HASH_BITS, "0"), F.lit(1), bits)
 
 
+def _code(id: Column) -> Column:
+    """60 hash bits of a row. Half of them come from the id, so equal ids share the upper levels
+    of the directory; the others come from the row's position."""
+    row = F.monotonically_increasing_id()
+    return F.shiftleft(F.shiftrightunsigned(F.xxhash64(id), 34), 30) + F.shiftrightunsigned(F.xxhash64(row), 34)
+
+
+def _bytes(text: Column) -> Column:
+    return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
+
+
 def assign_shards(docs: DataFrame, id: str = "doc_id", text: str = "text", limit: int = SHARD_BYTES) -> DataFrame:
     """Give every document a shard of at most ``limit`` text bytes.
 
@@ -36,11 +48,12 @@ def assign_shards(docs: DataFrame, id: str = "doc_id", text: str = "text", limit
     ``STEP_BITS`` of the hash and adds those sums up for all shorter prefixes; buckets that
     are still too large go on to the next pass.
     """
-    row = F.monotonically_increasing_id()
-    # Half of the code comes from the id, so equal ids share the upper levels of the directory.
-    code = F.shiftleft(F.shiftrightunsigned(F.xxhash64(id), 34), 30) + F.shiftrightunsigned(F.xxhash64(row), 34)
-    size = F.coalesce(F.octet_length(F.col(text)), F.lit(0)).cast("long")
-    rest = materialize(docs.select(F.col(id).alias("id"), size.alias("n_bytes"), code.alias("code")), "shard-sizes")
+    sizes = docs.select(F.col(id).alias("id"), _bytes(F.col(text)).alias("n_bytes"), _code(F.col(id)).alias("code"))
+    return _assign(materialize(sizes, "shard-sizes"), limit).withColumnRenamed("id", id)
+
+
+def _assign(rest: DataFrame, limit: int) -> DataFrame:
+    """Shards of rows with ``id``, ``n_bytes`` and ``code``, which must not change when read again."""
     done = None
     for depth in range(0, _HASH_BITS, STEP_BITS):
         deepest = depth + STEP_BITS
@@ -69,16 +82,48 @@ def assign_shards(docs: DataFrame, id: str = "doc_id", text: str = "text", limit
         last = rest.select("id", "n_bytes", _prefix(F.lit(_HASH_BITS)).alias("shard"))
         sums = last.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"), F.count("*").alias("shard_docs"))
         done = done.unionByName(last.join(sums, "shard").select("id", "n_bytes", "shard", "shard_bytes", "shard_docs"))
-    return done.withColumnRenamed("id", id)
+    return done
 
 
 def write_shards(docs: DataFrame, path: str, id: str = "doc_id", text: str = "text", limit: int = SHARD_BYTES) -> None:
-    """Write the documents below ``path``, one folder for each shard. Ids must be unique."""
-    shards = assign_shards(docs, id, text, limit).select(id, "shard")
-    joined = docs.join(shards, id)
-    joined.repartition("shard").write.partitionBy("shard").parquet(path)
+    """Write every row of ``docs`` once below ``path``, in one folder ``shard=...`` for each shard.
+
+    Shards are those of ``assign_shards``; ids may be null or repeat. The documents are first
+    copied with their hash codes, since positions can change when they are read again. A row's
+    shard is the one that its code begins with, so texts are shuffled only to their shards.
+    """
+    spark = docs.sparkSession
+    coded = docs.select(F.struct("*").alias("doc"), _bytes(F.col(text)).alias("n_bytes"), _code(F.col(id)).alias("code"))
+    copy = scratch_path(spark, "coded-documents")
+    coded.write.option("compression", "zstd").parquet(copy)
+    coded = spark.read.schema(coded.schema).parquet(copy)
+    shards = _assign(coded.select(F.col("doc")[id].alias("id"), "n_bytes", "code"), limit).select("shard").distinct()
+    # Shards are looked up by the first bits of the code: a short one stands for several values.
+    value = lambda fill: F.conv(F.rpad("shard", STEP_BITS, fill), 2, 10).cast("long")
+    cells = materialize(shards.select("shard", F.explode(F.sequence(value("0"), value("1"))).alias("cell")), "shard-cells")
+    same = (F.shiftrightunsigned("code", _HASH_BITS - STEP_BITS) == F.col("cell")) & F.startswith(
+        _prefix(F.lit(_HASH_BITS)), F.col("shard"))
+    placed = coded.join(sized_broadcast(cells, cells.count()), same).select("doc.*", "shard")
+    placed.repartition("shard").write.partitionBy("shard").parquet(path)
+
+
+def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The documents that ``write_shards`` wrote, with their ``shard``. ``schema`` is that of the documents."""
+    written = spark.read.schema(StructType([*schema.fields]).add("shard", StringType())).parquet(path)
+    return written.withColumn("shard", F.coalesce("shard", F.lit("")))  # an empty name is read as null
+
+
+def list_shards(written: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """What written shards hold: the columns of ``assign_shards``, taken from the texts in the files."""
+    rows = materialize(written.select(id, _bytes(F.col(text)).alias("n_bytes"), "shard"), "shard-rows")
+    sums = materialize(
+        rows.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"), F.count("*").alias("shard_docs")), "shard-sums")
+    return rows.join(sized_broadcast(sums, sums.count()), "shard").select(id, "n_bytes", "shard", "shard_bytes", "shard_docs")
 
 
 def shards_of_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Assign all documents to shards."""
-    return assign_shards(read_table(spark, folder, "documents"))
+    """Write all documents in shards below the checkpoint folder, and list what the shards hold."""
+    docs = read_table(spark, folder, "documents")
+    path = scratch_path(spark, "document-shards")
+    write_shards(docs, path)
+    return list_shards(read_shards(spark, path, docs.schema))

@@ -10,14 +10,14 @@ from itertools import combinations
 
 import pytest
 import xxhash
-from odd_texts import no_documents, odd_documents, odd_rows
+from odd_texts import SCHEMA, no_documents, odd_documents, odd_rows
 from pyspark.sql import functions as F
 
 from basketry.llm.content_sort import exact_duplicates
 from basketry.llm.personal_data import find_personal_data
 from basketry.llm.repeated_passages import drop_repeated_passages
 from basketry.llm.repetition import repetition_rules
-from basketry.llm.sharding import assign_shards
+from basketry.llm.sharding import assign_shards, list_shards, read_shards, write_shards
 from basketry.llm.simhash import near_duplicates
 from basketry.llm.subsequence_kernel import DECAY, _codes, _norms
 from basketry.sources.tables import read_table
@@ -220,7 +220,25 @@ def test_shards_fit_their_limit(documents):
         assert not shard or sum(sum(x) for (s, _, _), x in sums.items() if s.startswith(shard[:-1])) > 20_000
 
 
-def test_no_documents(spark):
+@pytest.mark.parametrize("limit", [20_000, 1 << 30])
+def test_written_shards_hold_every_row_once(spark, scratch, limit):
+    rows = [*odd_rows(), *[(id, f"{i % 40} " * 200, None, "a", i, None, None) for i in range(400) for id in (None, 7, i)]]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(5)
+    write_shards(docs, f"{scratch}/shards", limit=limit)
+    written = read_shards(spark, f"{scratch}/shards", docs.schema)
+    assert got(written, *docs.columns) == Counter(rows)
+    held = defaultdict(list)
+    for text, shard in written.select("text", "shard").collect():
+        held[shard].append(len((text or "").encode()))
+    assert all(sum(sizes) <= limit or len(sizes) == 1 for sizes in held.values())
+    assert set(held) == {""} if limit > 20_000 else len(held) > 20
+    listed = list_shards(written).select("shard", "shard_bytes", "shard_docs").distinct().collect()
+    assert sorted(map(tuple, listed)) == sorted((shard, sum(sizes), len(sizes)) for shard, sizes in held.items())
+
+
+def test_no_documents(spark, scratch):
+    write_shards(no_documents(spark), f"{scratch}/shards")
+    assert list_shards(read_shards(spark, f"{scratch}/shards", no_documents(spark).schema)).count() == 0
     empty = no_documents(spark)
     for operator in (repetition_rules, exact_duplicates, drop_repeated_passages, near_duplicates, find_personal_data, assign_shards):
         assert operator(empty).count() == 0
