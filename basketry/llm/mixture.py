@@ -80,10 +80,22 @@ def _fill(rows: DataFrame) -> DataFrame:
     chosen = materialize(chosen.drop("base", "sum"), "mixture")
     used = chosen.groupBy("source_no").agg(taken.alias("used"))
     return chosen.join(used, "source_no").select(
-        "id", "size", "source_no", "source_size", "target", "copies", "rank", "cell",
+        "id", "row", "size", "source_no", "source_size", "target", "copies", "rank", "cell",
         (F.col("room") - F.col("used")).alias("room"), (F.col("chosen") | F.col("new")).alias("chosen"))
 
 
+def _top_up(rows: DataFrame) -> DataFrame:
+    """Choose one more document of a source where that brings its words nearer to the target.
+
+    It is the first in the order of rank that is shorter than twice the words missing.
+    """
+    nearer = ~F.col("chosen") & (F.col("size") > 0) & (F.col("size") < 2 * F.col("room"))
+    first = rows.where(nearer).groupBy("source_no").agg(F.min(F.struct("rank", "id", "size", "row")).alias("first"))
+    last = first.select("source_no", F.col("first.row").alias("last_row"))
+    return rows.join(F.broadcast(last), "source_no", "left").withColumn(
+        "chosen", F.col("chosen") | F.coalesce(F.col("row") == F.col("last_row"), F.lit(False)))
+
+
 def mix_sources(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source",
                 weights: Sequence[float] = WEIGHTS, share: float = SHARE, max_repeats: int = MAX_REPEATS,
                 seed: int = 17) -> DataFrame:
@@ -92,7 +104,8 @@ def mix_sources(docs: DataFrame, id: str = "doc_id", text: str = "text", source:
     A document of a source with target ``t`` and ``s`` words is wanted ``t / s`` times. The
     whole part is certain. The rest, ``p``, is its inclusion probability in a sample of fixed
     size in words: documents are ranked by ``(u / (1 - u)) / (p / (1 - p))`` with a number
-    ``u`` drawn from the id's hash, and taken in that order until the words are reached.
+    ``u`` drawn from the id's hash, and taken in that order as long as they fit the words. One more is
+    taken where the source then ends nearer to its target, if above it.
     Probabilities differ between sources and are equal within one.
 
     Returns one row per input row: the id, ``size`` (words), ``source_size``, ``target`` (of
@@ -101,7 +114,8 @@ def mix_sources(docs: DataFrame, id: str = "doc_id", text: str = "text", source:
     is a source of its own. The same rows always give the same mix.
     """
     size = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
-    sizes = materialize(docs.select(F.col(id).alias("id"), F.col(source).alias("source"), size.alias("size")), "sizes")
+    sizes = materialize(docs.select(F.col(id).alias("id"), F.col(source).alias("source"), size.alias("size"),
+                                    F.monotonically_increasing_id().alias("row")), "sizes")
     targets = materialize(source_targets(sizes, weights, share, max_repeats), "targets")
     same = sizes["source"].eqNullSafe(targets["source"])
     wanted = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -120,6 +134,7 @@ def mix_sources(docs: DataFrame, id: str = "doc_id", text: str = "text", source:
     )
     for _ in range(FILL_PASSES):
         rows = _fill(rows)
+    rows = _top_up(rows)
     copies = F.col("copies") + F.col("chosen").cast("long")
     return rows.select(F.col("id").alias(id), "size", "source_size", "target",
                        (F.col("size") * copies).alias("taken"), copies.alias("copies"))

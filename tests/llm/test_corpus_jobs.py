@@ -90,6 +90,14 @@ def test_mix_comes_near_its_targets(spark, data_dir):
     assert sorted(map(tuple, mix_sources(docs).collect())) == sorted(tuple(r[c] for c in ("doc_id", "size", "source_size", "target", "taken", "copies")) for r in rows)
 
 
+def test_mix_takes_a_long_document_that_brings_a_source_nearer(spark):
+    # 800 of 2,000 words are wanted: one of the two documents, which share an id, is nearer than none.
+    docs = spark.createDataFrame([(7, "w " * 1000, "a")] * 2, "doc_id long, text string, source string")
+    assert sorted(r["taken"] for r in mix_sources(docs, share=0.4).collect()) == [0, 1000]
+    # At 400 words none is nearer.
+    assert [r["taken"] for r in mix_sources(docs, share=0.2).collect()] == [0, 0]
+
+
 def test_mix_of_odd_rows(spark):
     result = mix_sources(odd_documents(spark))
     assert result.count() == len(odd_rows())
