@@ -2,8 +2,9 @@
 
 The functions work on one slice of an Arrow string column inside a task. Texts are read as
 UTF-8 bytes; words are runs of bytes other than the six ASCII white-space characters, so no
-Python string is made. A hash is a polynomial over the bytes modulo 2**64, taken from prefix
-sums, and mixed afterwards; equal byte strings have equal hashes in every task.
+Python string is made. A hash is a polynomial over the bytes modulo the prime 2**61 - 1, taken
+from prefix sums, and mixed afterwards; equal byte strings have equal hashes in every task. Over a
+prime, different strings of n bytes share a hash for at most n of all possible bases.
 """
 
 from __future__ import annotations
@@ -19,21 +20,43 @@ import pyarrow.compute as pc
 #: 40 times this.
 SLICE_BYTES = 2 << 20
 
-_BASE = 0x9E3779B97F4A7C15
-_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+_PRIME = (1 << 61) - 1
+_BASE = 0x1E3779B97F4A7C15
+_BASE_INVERSE = pow(_BASE, -1, _PRIME)
+_BYTE_CODES = np.random.default_rng(7).integers(1, _PRIME, 256, dtype=np.uint64)
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
+#: Codes summed at once: few enough to stay in the processor's cache.
+_BLOCK = 1 << 14
 _powers: dict[int, np.ndarray] = {}
 
 
+def reduce(x: np.ndarray) -> np.ndarray:
+    """64-bit values modulo the prime."""
+    x = (x & np.uint64(_PRIME)) + (x >> np.uint64(61))
+    return np.minimum(x, x - np.uint64(_PRIME))  # below the prime, the difference wraps around
+
+
+def multiply(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
+    """Products modulo the prime of values below it, from products of their halves."""
+    half, low = np.uint64(32), np.uint64(0xFFFFFFFF)
+    a_high, a_low, b_high, b_low = a >> half, a & low, b >> half, b & low
+    middle = a_high * b_low + a_low * b_high
+    bottom = a_low * b_low
+    # 2**61 counts as 1, so 2**64 counts as 8, and the middle is turned by 32 bits.
+    return reduce(np.uint64(8) * a_high * b_high + (middle >> np.uint64(29))
+                  + ((middle & np.uint64(0x1FFFFFFF)) << half)
+                  + (bottom & np.uint64(_PRIME)) + (bottom >> np.uint64(61)))
+
+
 def powers(base: int, n: int) -> np.ndarray:
-    """``base**0 ... base**(n-1)`` modulo 2**64; the longest table made so far is kept."""
+    """``base**0 ... base**(n-1)`` modulo the prime; the longest table made so far is kept."""
     known = _powers.get(base)
     if known is None or len(known) < n:
-        factors = np.full(max(n, SLICE_BYTES + 1), base, dtype=np.uint64)
-        factors[0] = 1
-        known = _powers[base] = np.multiply.accumulate(factors)
+        known = np.ones(1, dtype=np.uint64)
+        while len(known) < max(n, SLICE_BYTES + 1):
+            known = np.concatenate([known, multiply(known, np.uint64(pow(base, len(known), _PRIME)))])
+        _powers[base] = known
     return known[:n]
 
 
@@ -48,11 +71,20 @@ class SpanHasher:
     """Hashes of any spans ``[start, end)`` of one array of 64-bit codes."""
 
     def __init__(self, codes: np.ndarray) -> None:
+        factors, half, total = powers(_BASE, len(codes)), np.uint64(32), np.uint64(0)
         self._sums = np.zeros(len(codes) + 1, dtype=np.uint64)
-        np.cumsum(codes * powers(_BASE, len(codes)), out=self._sums[1:])
+        for a in range(0, len(codes), _BLOCK):
+            terms = multiply(reduce(codes[a : a + _BLOCK]), factors[a : a + _BLOCK])
+            # The halves are summed apart, since 61-bit values would soon pass 64 bits.
+            high = multiply(reduce(np.cumsum(terms >> half, dtype=np.uint64)), np.uint64(1 << 32))
+            low = np.cumsum(terms & np.uint64(0xFFFFFFFF), dtype=np.uint64)
+            sums = self._sums[a + 1 : a + 1 + len(terms)]
+            sums[:] = reduce(high + low + total)
+            total = sums[-1]
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self._sums[end] - self._sums[start]) * powers(_BASE_INVERSE, len(self._sums))[start])
+        between = reduce(self._sums[end] + np.uint64(_PRIME) - self._sums[start])
+        return mix(multiply(between, powers(_BASE_INVERSE, len(self._sums))[start]))
 
 
 @dataclass

@@ -252,3 +252,14 @@ def test_kernel_norms_match_a_count_of_all_triples():
             key = tuple(codes[0, [a, b, c]])
             features[key] = features.get(key, 0) + DECAY ** (c - a - 2)
         assert abs(_norms(codes)[0] - sum(x * x for x in features.values()) ** 0.5) < 1e-5
+
+
+def test_regular_strings_do_not_collide(spark):
+    """Thue-Morse words and their mirror images share polynomial hashes modulo powers of two."""
+    first = "".join("ab"[bin(i).count("1") % 2] for i in range(2048))
+    second = first.translate({97: 98, 98: 97})
+    shared = " ".join(f"w{i}" for i in range(49))
+    texts = [f"{first}\n{second}\n" + " ".join(f"v{i}" for i in range(20)), f"{shared} {first}", f"{shared} {second}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert repetition_rules(docs).agg(F.max("n_dup_lines"), F.max("n_repeat_words")).first() == (0, 0)
+    assert drop_repeated_passages(docs).agg(F.max("n_removed")).first()[0] == 0
