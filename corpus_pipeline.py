@@ -24,10 +24,14 @@ ROW = "pipeline_row"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with an order-preserving row key: by id, nulls last, then by position."""
+    """The documents with an order-preserving row key: by id, nulls last, then by position.
+
+    The numbered rows are written, since a position depends on how many tasks read the input:
+    decisions and the rows that they are joined to must see the same one.
+    """
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("doc_id"),
                    F.monotonically_increasing_id().alias("position"))
-    return docs.withColumn(ROW, key)
+    return materialize(docs.withColumn(ROW, key), "numbered")
 
 
 def _keep(docs: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -38,20 +42,23 @@ def _keep(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model fitted to the labels takes for toxic."""
+    """Drop the documents that a model fitted to the labels takes for toxic. Null texts stay."""
     labels = read_table(spark, sf_dir, "labels")
     model = fit_toxicity(docs, labels.where(~held_out(F.col("doc_id"))))
     return drop_toxic(docs, model)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is equal apart from white space."""
+    """Keep one document of each group that is equal apart from white space.
+
+    Null and empty texts are one group. Of equal rows one stays.
+    """
     rows = _numbered(docs)
     return _keep(rows, exact_duplicates(rows, id=ROW).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies, a null id last."""
     rows = _numbered(docs)
     groups = near_duplicates(rows, id=ROW)
     return _keep(rows, groups.where(F.col(ROW) == F.col("component_id")))
