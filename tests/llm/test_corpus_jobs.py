@@ -172,3 +172,25 @@ def test_pipeline_stages_on_odd_rows(spark, data_dir):
 def test_pipeline(spark, data_dir):
     result = corpus_pipeline.run(spark, os.path.join(data_dir, "sf0.001"))
     assert result.agg(F.max(F.col("offset") + F.col("length"))).first()[0] <= 4096
+
+
+def test_pipeline_keeps_the_same_rows_when_the_number_of_tasks_changes(spark, data_dir, scratch, monkeypatch):
+    read_table(spark, os.path.join(data_dir, "sf0.001"), "documents").repartition(6).write.parquet(f"{scratch}/docs")
+    docs, keep, setting = spark.read.parquet(f"{scratch}/docs"), corpus_pipeline._keep, "spark.sql.files.maxPartitionBytes"
+    stages = [corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies]
+    ids = lambda stage: sorted(r[0] for r in stage(spark, docs, "").select("doc_id").collect())
+    wanted = [ids(stage) for stage in stages]
+    before = spark.conf.get(setting)
+
+    def keep_in_other_tasks(rows, decisions):
+        decisions = corpus_pipeline.materialize(decisions, "decisions")
+        spark.conf.set(setting, "20000")
+        return keep(rows, decisions)
+
+    monkeypatch.setattr(corpus_pipeline, "_keep", keep_in_other_tasks)
+    try:
+        for stage, want in zip(stages, wanted):
+            spark.conf.set(setting, before)
+            assert ids(stage) == want
+    finally:
+        spark.conf.set(setting, before)
