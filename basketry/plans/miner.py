@@ -106,13 +106,14 @@ def trim_baskets(folded: DataFrame, frequent_items: DataFrame, n_frequent: int,
 
 
 def mine_itemsets(baskets: DataFrame, min_support: Threshold, max_k: int | None = None, by: Sequence[str] = (),
-                  items: str = "items", level_one: str = "baskets") -> MiningResult:
+                  items: str = "items", level_one: str = "baskets", apart: DataFrame | None = None) -> MiningResult:
     """All itemsets of 1..``max_k`` items (no limit when None) with support >= ``min_support``.
 
     ``baskets`` has one row per basket (repeats and any order allowed; an empty basket still
     counts towards the basket total). ``min_support`` is a count or a function of the
     basket count ``n`` per ``by`` group. ``level_one='occurrences'`` counts level one per
-    occurrence, as the old text miner did; higher levels always count baskets.
+    occurrence, as the old text miner did; higher levels always count baskets. No set holds both
+    items of a pair in ``apart`` (``items``, ascending).
     """
     if max_k is not None and max_k < 1:
         raise ValueError("max_k must be at least 1")
@@ -158,6 +159,8 @@ def mine_itemsets(baskets: DataFrame, min_support: Threshold, max_k: int | None
         result.baskets = trimmed
         largest = largest_basket(trimmed)
         pairs = filter_support(pair_support(trimmed, by, weight="w", largest=largest), threshold, by, groups=groups)
+        if apart is not None:  # larger sets follow, since they are built from these pairs
+            pairs = pairs.join(apart, "items", "left_anti")
         level = materialize(pairs.select(*by, F.lit(2).alias("k"), "items", "support"), "level2")
         result.levels[2], result.level_rows[2] = level, level.count()
         k = 3
