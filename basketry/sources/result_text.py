@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions import digits_only, item_line, parse_integer_or_fail, tokens
-from basketry.sources.tables import file_system
+from basketry.sources.tables import file_system, source_file, without_escapes
 
 _LEVEL_PATH = r"^[^/]+/([KC])([0-9]+)/part-[^/]*$"
 
@@ -98,13 +98,14 @@ def result_tree_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines of the tree ``<root>/<run>/<K or C><k>/part-*``: ``run_id, path, line_no, line``.
 
     ``path`` starts at the run's folder, as in the tables of saved lines, so the readers above
-    take the result. Lines of a text file have no number here; ``line_no`` is null.
+    take the result. Signs that a folder name cannot hold are restored in ``run_id``. Lines of a text file have no number here; ``line_no`` is null.
     """
     lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*").schema(
         "value string").text(root)
-    part = lambda i: F.element_at(F.split(F.col("_metadata.file_path"), "/"), i)
-    path = F.concat_ws("/", part(-3), part(-2), part(-1))
-    return lines.select(part(-3).alias("run_id"), path.alias("path"), F.lit(None).cast("bigint").alias("line_no"),
+    part = lambda i: F.element_at(F.split(source_file(), "/"), i)
+    run = without_escapes(part(-3))
+    path = F.concat_ws("/", run, part(-2), part(-1))
+    return lines.select(run.alias("run_id"), path.alias("path"), F.lit(None).cast("bigint").alias("line_no"),
                         F.col("value").alias("line"))
 
 
@@ -179,7 +180,7 @@ def folders_without_sets(spark: SparkSession, root: str, sets: DataFrame) -> Dat
     """The level folders below ``root`` from which no set was loaded: ``run_id, kind, k``."""
     found = spark.createDataFrame(saved_level_folders(spark, root), "run_id string, level string")
     part = lambda i: F.regexp_extract("level", "^([KC])([0-9]+)$", i)
-    levels = found.select("run_id", part(1).alias("kind"), part(2).try_cast("int").alias("k")).where("kind <> ''")
+    levels = found.select(without_escapes(F.col("run_id")).alias("run_id"), part(1).alias("kind"), part(2).try_cast("int").alias("k")).where("kind <> ''")
     return levels.join(sets.select("run_id", "kind", "k").distinct(), ["run_id", "kind", "k"], "left_anti")
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+
 from basketry.plans.mining_runs import levels_of_one_run, resume_from_candidates
 from basketry.sources.result_text import (
+    folders_without_sets,
     level_lines,
     load_result_tree,
     read_candidates,
@@ -59,3 +62,23 @@ def test_runs_resume_from_their_saved_candidates(spark, scratch):
     one = levels_of_one_run(spark.read.parquet(f"{scratch}/mining_runs.parquet"),
                             spark.read.parquet(f"{scratch}/mining_lines.parquet"))
     assert {(r["k"], r["has_it"]) for r in one.collect()} == {(2, "previous run"), (3, "run")}
+
+
+def test_names_of_runs_survive_a_round_trip(spark, scratch):
+    names = ["a:b é%", "x y", "1+1", "100%zz"]
+    rows = spark.createDataFrame([(name, 2, [1, 2], 7) for name in names], "run_id string, k int, items array<bigint>, support bigint")
+    write_run_tree(rows, f"{scratch}/tree", "K", with_support=True)
+    sets, _ = load_result_tree(spark, f"{scratch}/tree")
+    assert sorted(r["run_id"] for r in sets.collect()) == sorted(names)
+    assert folders_without_sets(spark, f"{scratch}/tree", sets).count() == 0
+
+
+@pytest.mark.parametrize("read, folder, good, bad", [
+    (read_itemsets, "K2", "1,2,9", ["1,2", "1,2,3,9"]), (read_candidates, "C2", "1,2", ["1", "1,2,3"])])
+def test_a_line_with_the_wrong_number_of_items_fails_the_job(spark, read, folder, good, bad):
+    table = lambda *lines: spark.createDataFrame(
+        [("a", f"a/{folder}/part-r-00000", i, x) for i, x in enumerate(lines, 1)], "run_id string, path string, line_no long, line string")
+    assert [r["items"] for r in read(table(good)).collect()] == [[1, 2]]
+    for line in bad:
+        with pytest.raises(Exception, match=f"tokens in saved line a/{folder}/part-r-00000:2"):
+            read(table(good, line)).collect()
