@@ -24,6 +24,10 @@ MIN_LIFT = 2
 RETURN_DAYS = 28
 #: Rules are learnt from the baskets before this day and tested on those from it on.
 TEST_FROM = "2026-06-01"
+#: Two articles sell well enough to be compared if chance alone would bring them together this often.
+LEAST_EXPECTED = 20
+#: Parts over which the partners of an article are dealt out.
+PARTNER_PARTS = 16
 #: Articles recommended to a customer, at most.
 RECOMMENDED = 12
 #: Articles of one customer and period that one task pairs with the rest.
@@ -152,3 +156,35 @@ def recommend_articles(spark: SparkSession, folder: str) -> DataFrame:
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "article_id")
     return new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= RECOMMENDED).select(
         "customer_id", "rank", "article_id", "score")
+
+
+def seldom_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles that both sell well but meet in half as many baskets as by chance, or fewer.
+
+    Likely substitutes, which need not be promoted together. Pairs that no basket holds count too,
+    so they cannot come from the baskets. Articles are sorted into bands by the binary length of
+    their support, and joined only with those bands that can make up the expected support.
+    """
+    baskets = materialize(fold_baskets(build_baskets(purchases(spark, folder), BASKET_KEY, item="article_id", distinct=True)), "baskets")
+    total = int(baskets.agg(F.sum("w")).first()[0] or 0)
+    least = LEAST_EXPECTED * total
+    single = item_support(baskets, weight="w").withColumn("band", F.length(F.bin("support")))
+    single = materialize(single, "single")
+    highest = single.agg(F.max("band")).first()[0] or 0
+    part = F.pmod(F.xxhash64("item"), F.lit(PARTNER_PARTS)).cast("int")
+    exact = lambda c: F.col(c).cast("decimal(18,0)")
+    # A product of two supports has at most as many binary digits as both together.
+    lowest = F.greatest(F.lit(1), F.lit(least.bit_length()) - F.col("band"))
+    first = single.where(lowest <= highest).select(
+        F.col("item").alias("a"), F.col("support").alias("of_a"), F.explode(F.sequence(lowest, F.lit(highest))).alias("band"))
+    first = first.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTNER_PARTS - 1))))
+    second = single.select(F.col("item").alias("b"), F.col("support").alias("of_b"), "band", part.alias("part"))
+    pairs = first.join(second, ["band", "part"]).where(
+        (F.col("a") < F.col("b")) & (exact("of_a") * exact("of_b") >= F.lit(least).cast("decimal(38,0)")))
+    pairs = materialize(pairs.select(F.array("a", "b").alias("items"), (exact("of_a") * exact("of_b")).alias("product")), "pairs")
+    together = candidate_support(baskets, pairs.select("items"), 2, weight="w")
+    support = F.coalesce("support", F.lit(0)).cast("bigint")
+    found = pairs.join(together, "items", "left").withColumn("support", support)
+    return found.where(exact("support") * F.lit(2 * total).cast("decimal(18,0)") <= F.col("product")).select(
+        F.element_at("items", 1).alias("article_a"), F.element_at("items", 2).alias("article_b"), "support",
+        (F.col("product").cast("double") / F.lit(float(total))).alias("expected"))
