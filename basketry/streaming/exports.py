@@ -2,16 +2,19 @@
 
 The stream is a folder of Parquet files with ``(file_name, line_no, line)`` rows, one file
 per export file, taken oldest first. Lines are classified exactly as in the batch ingest
-(:mod:`basketry.sources.exports`): invalid lines go, with their reason, to a quarantine
-file sink, and valid lines are added to the day baskets.
-
-The file source records every file it has taken in the checkpoint, so each file is read
-once, also after a restart, and lines already seen under the same export name and line
-number are dropped, so an export delivered again under another path counts once. The quarantine is a Parquet file sink, exactly once through
-its commit log. Baskets are kept as a streaming count per ``(day, customer, article)`` in
-update mode, so the state of one large basket is spread over tasks by article. Every
-batch writes the counts it changed to ``baskets/batch_id=<id>``; counts only grow, so a
-basket's current items are its articles, each repeated as often as its largest count.
+(:mod:`basketry.sources.exports`): invalid lines go, with their reason, to the quarantine,
+and valid lines are added to the day baskets.
+
+An export arrives whole, in one file. What the stream remembers of it is its name, one row
+for each export: one that is delivered again under another path is left out, whatever it
+holds then. Every micro-batch writes what it adds, under its number:
+
+- ``quarantine/batch_id=<id>``: invalid lines,
+- ``baskets/batch_id=<id>``: purchases counted by day, customer and article,
+- ``files/batch_id=<id>``: names of the exports that it took.
+
+A batch depends only on its files and on the names of earlier batches, so a batch that is
+repeated after a failure writes the same rows again. The readers below count them once.
 """
 
 from __future__ import annotations
@@ -22,7 +25,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from basketry.sources.exports import split_export_lines
-from basketry.streaming.purchases import ANY_AGE, _per_batch_sink, _start
+from basketry.sources.tables import path_exists
+from basketry.streaming.purchases import ANY_AGE, _start, write_batch_once
 
 EXPORT_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -37,22 +41,41 @@ def export_stream(spark: SparkSession, path: str, files_per_trigger: int = 32) -
         maxFilesPerTrigger=files_per_trigger, maxFileAge=ANY_AGE).parquet(path)
 
 
-def start_export_ingest(lines: DataFrame, out: str, checkpoint: str, trigger_once: bool = False) -> list[StreamingQuery]:
-    """Start the quarantine sink (``out/quarantine``) and the basket updates (``out/baskets``)."""
-    # The same export may arrive again under another path; its lines count once.
-    valid, bad = split_export_lines(lines.dropDuplicates(["file_name", "line_no"]))
-    quarantine = bad.writeStream.format("parquet").outputMode("append").option("path", f"{out}/quarantine")
-    counts = valid.groupBy("day", "customer_id", "item").agg(F.count(F.lit(1)).alias("n"))
-    sink = _per_batch_sink(f"{out}/baskets", lambda batch, _: batch)
-    updates = counts.writeStream.outputMode("update").foreachBatch(sink)
-    return [_start(quarantine, f"{checkpoint}/quarantine", trigger_once),
-            _start(updates, f"{checkpoint}/baskets", trigger_once)]
+def _new_exports(batch: DataFrame, batch_id: int, files: str) -> DataFrame:
+    """The lines of exports that no earlier batch took, each line once."""
+    lines = batch.dropDuplicates(["file_name", "line_no"])
+    if not path_exists(batch.sparkSession, files):
+        return lines
+    seen = batch.sparkSession.read.schema("file_name string, batch_id long").parquet(files)
+    return lines.join(seen.where(F.col("batch_id") < batch_id), "file_name", "left_anti")
+
+
+def start_export_ingest(lines: DataFrame, out: str, checkpoint: str, trigger_once: bool = False) -> StreamingQuery:
+    """Start adding exports to ``out/baskets`` and ``out/quarantine``, and their names to ``out/files``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = _new_exports(batch, batch_id, f"{out}/files").persist()
+        valid, bad = split_export_lines(new)
+        counts = valid.groupBy("day", "customer_id", "item").agg(F.count(F.lit(1)).alias("n"))
+        write_batch_once(bad, f"{out}/quarantine/batch_id={batch_id}")
+        write_batch_once(counts, f"{out}/baskets/batch_id={batch_id}")
+        write_batch_once(new.select("file_name").distinct(), f"{out}/files/batch_id={batch_id}")
+        new.unpersist()
+
+    return _start(lines.writeStream.foreachBatch(write), checkpoint, trigger_once)
+
+
+def quarantined_lines(spark: SparkSession, out: str) -> DataFrame:
+    """Every invalid line with its ``reason``."""
+    lines = spark.read.parquet(f"{out}/quarantine").select("file_name", "line_no", "line", "reason")
+    return lines.dropDuplicates(["file_name", "line_no"])
 
 
 def current_baskets(spark: SparkSession, out: str) -> DataFrame:
-    """Every day basket from the latest counts: articles ascending, repeats kept."""
-    updates = spark.read.parquet(f"{out}/baskets")
-    latest = updates.groupBy("day", "customer_id", "item").agg(F.max("n").alias("n"))
-    pairs = latest.groupBy("day", "customer_id").agg(F.array_sort(F.collect_list(F.struct("item", "n"))).alias("_c"))
+    """Every day basket so far: articles ascending, repeats kept."""
+    key = ["day", "customer_id", "item"]
+    added = spark.read.parquet(f"{out}/baskets").dropDuplicates([*key, "batch_id"])
+    total = added.groupBy(*key).agg(F.sum("n").alias("n"))
+    pairs = total.groupBy("day", "customer_id").agg(F.array_sort(F.collect_list(F.struct("item", "n"))).alias("_c"))
     items = F.flatten(F.transform("_c", lambda p: F.array_repeat(p["item"], p["n"].cast("int"))))
     return pairs.select("day", "customer_id", items.alias("items"))
