@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketry.session import materialize
+from basketry.session import materialize, sized_broadcast
 from basketry.sources.tables import read_table
 
 #: A word: a run of characters other than ASCII white space.
@@ -20,11 +20,25 @@ WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MAX_REPEATS = 2
 
+#: A document with twice the words of another is wanted 2 ** LENGTH_POWER times as often: long
+#: texts show how distant passages hang together.
+LENGTH_POWER = 0.25
+
 #: Ranks of a source are cut into so many intervals, which are summed and sorted apart.
 RANK_CELLS = 1 << 12
 
-#: Passes over the documents that still fit the words missing to a source's target.
-FILL_PASSES = 4
+
+def _with_level(rows: DataFrame, total: Column, group: str, order: Sequence[Column]) -> DataFrame:
+    """Add ``level``, at which ``min(limit, level * weight)`` adds up to ``total`` in each group.
+
+    It is the largest quotient of words left by weights left, when the rows of a group fill up
+    in the order of ``limit / weight``, which ``order`` gives.
+    """
+    filling = Window.partitionBy(group).orderBy(*order)
+    full = F.coalesce(F.sum("limit").over(filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    weights = F.sum("weight").over(filling.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    return rows.withColumn("level", F.try_divide(total - full, weights)).withColumn(
+        "level", F.coalesce(F.max("level").over(Window.partitionBy(group)), F.lit(0.0)))
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max_repeats: int) -> DataFrame:
@@ -32,26 +46,43 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max
 
     Sources take the weights in code-point order, a null source last. Each gets its share by
     weight, at most ``max_repeats`` times its own words; what a source cannot take goes to the
-    others by weight. That makes every target ``min(limit, level * weight)`` with one level:
-    the largest quotient of words left by weights left, when sources fill up in the order of
-    ``limit / weight``. The windows run over one row per source.
+    others by weight. The windows run over one row per source.
     """
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    order = Window.orderBy(F.asc_nulls_last("source"))
-    number = F.row_number().over(order) - 1
+    number = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (number % len(weights) + 1).cast("int"))
-    totals = totals.select("source", "source_size", number.alias("source_no"), weight.alias("weight"))
-    everything = Window.partitionBy(F.lit(0))
-    filling = Window.partitionBy(F.lit(0)).orderBy(F.col("source_size") / F.col("weight"), "source_no")
-    before = filling.rowsBetween(Window.unboundedPreceding, -1)
-    limit = F.col("source_size") * max_repeats
-    level = (F.sum("source_size").over(everything) * share - F.coalesce(F.sum(limit).over(before), F.lit(0))) / (
-        F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0.0)))
+    totals = totals.select("source", "source_size", number.alias("source_no"), weight.alias("weight"), F.lit(0).alias("all"),
+                           (F.col("source_size") * max_repeats).alias("limit"))
+    wanted = F.sum("source_size").over(Window.partitionBy("all")) * share
+    filled = _with_level(totals.withColumn("wanted", wanted), F.col("wanted"), "all",
+                         [F.col("limit") / F.col("weight"), F.col("source_no")])
+    return filled.select("source", "source_size", "source_no",
+                         F.least(F.col("limit").cast("double"), F.col("level") * F.col("weight")).alias("target"))
+
+
+def _length_class(size: Column) -> Column:
+    return F.floor(F.log2(F.greatest(size, F.lit(1)))).cast("int")
+
+
+def inclusion_odds(sizes: DataFrame, targets: DataFrame, max_repeats: int) -> DataFrame:
+    """How often documents are wanted, by source and length class (powers of two).
+
+    Adds to the targets ``length_class``, ``copies`` (the certain whole part), ``share`` (the
+    probability of one more) and ``room``: the source's words that are left to chance. The words
+    wanted of all documents of a source add up to its target.
+    """
+    words = sizes.groupBy("source", _length_class(F.col("size")).alias("length_class")).agg(F.sum("size").alias("words"))
+    liking = F.pow(F.lit(2.0), F.col("length_class") * LENGTH_POWER)
+    classes = words.join(targets, words["source"].eqNullSafe(targets["source"])).drop(words["source"]).withColumns(
+        {"limit": F.col("words") * max_repeats, "weight": F.col("words") * liking})
+    # Rounding keeps a whole number whole.
+    wanted = F.least(F.lit(float(max_repeats)), F.round(F.col("level") * liking, 9))
+    certain = F.sum(F.col("copies") * F.col("words")).over(Window.partitionBy("source_no"))
     return (
-        totals.withColumn("level", level)
-        .withColumn("level", F.max("level").over(everything))
-        .withColumn("target", F.least(limit.cast("double"), F.col("level") * F.col("weight")))
-        .drop("level", "weight")
+        _with_level(classes, F.col("target"), "source_no", [F.desc("length_class")])
+        .withColumn("copies", F.floor(wanted)).withColumn("share", wanted - F.col("copies"))
+        .withColumn("room", F.col("target") - certain)
+        .drop("words", "limit", "weight", "level")
     )
 
 
@@ -60,84 +91,100 @@ def _uniform(*columns: Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / float(1 << 52)
 
 
-def _fill(rows: DataFrame) -> DataFrame:
-    """Choose further documents, in the order of their rank, as long as a source has room.
+def _fill(rows: DataFrame, rooms: DataFrame, n_sources: int) -> DataFrame:
+    """Which documents fit, when each source takes them in the order of rank while it has room.
 
-    ``room`` is the number of words still missing; a document longer than that is passed
-    over. The running sum of a source is built from the sums of its rank intervals, so no
-    task sorts a whole source.
+    A document longer than the words still missing is passed over, and the next ones are tried,
+    until none fits. Each pass finds the first document of a source that no longer fits. The
+    documents before it are a stretch: those of at most ``room`` words are taken. Returns the
+    stretches of every source, as an array. Running sums are built from the sums of rank
+    intervals, so no task sorts a whole source, and documents are never shuffled by source.
     """
-    fits = ~F.col("chosen") & (F.col("size") <= F.col("room")) & (F.col("size") > 0)
-    words = F.when(fits, F.col("size")).otherwise(0)
-    cells = rows.groupBy("source_no", "cell").agg(F.sum(words).alias("words"))
-    earlier = Window.partitionBy("source_no").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    cells = cells.select("source_no", "cell", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("base"))
-    inside = Window.partitionBy("source_no", "cell").orderBy("rank", "id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    summed = rows.join(cells, ["source_no", "cell"]).withColumn("sum", F.col("base") + F.sum(words).over(inside))
-    chosen = summed.withColumn("new", fits & (F.col("sum") <= F.col("room")))
-    taken = F.sum(F.when(F.col("new"), F.col("size")).otherwise(0))
-    chosen = materialize(chosen.drop("base", "sum"), "mixture")
-    used = chosen.groupBy("source_no").agg(taken.alias("used"))
-    return chosen.join(used, "source_no").select(
-        "id", "row", "size", "source_no", "source_size", "target", "copies", "rank", "cell",
-        (F.col("room") - F.col("used")).alias("room"), (F.col("chosen") | F.col("new")).alias("chosen"))
-
-
-def _top_up(rows: DataFrame) -> DataFrame:
+    nowhere = F.struct(F.lit(-1.0).alias("rank"), F.lit(-1).cast("long").alias("row"))
+    begin = materialize(rooms.withColumn("after", nowhere), "rooms")
+    found = None
+    while not begin.isEmpty():
+        fitting = rows.join(sized_broadcast(begin, n_sources), "source_no").where(
+            (F.col("size") <= F.col("room")) & (F.col("place") > F.col("after")))
+        cells = fitting.groupBy("source_no", "room", "cell").agg(F.sum("size").alias("words"))
+        until = Window.partitionBy("source_no").orderBy("cell").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        cells = cells.withColumn("sum", F.sum("words").over(until)).where(F.col("sum") > F.col("room"))
+        crossing = cells.groupBy("source_no").agg(
+            F.min(F.struct("cell", (F.col("sum") - F.col("words")).alias("base"))).alias("crossing")).select("source_no", "crossing.*")
+        inside = Window.partitionBy("source_no").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        last = fitting.join(sized_broadcast(crossing, n_sources), ["source_no", "cell"]).withColumn(
+            "sum", F.col("base") + F.sum("size").over(inside)).where(F.col("sum") > F.col("room"))
+        last = last.groupBy("source_no").agg(
+            F.min(F.struct("place", (F.col("sum") - F.col("size")).alias("used"))).alias("last"))
+        stretch = materialize(begin.join(last, "source_no", "left").select(
+            "source_no", "room", "after", F.col("last.place").alias("before"), F.col("last.used").alias("used")), "stretches")
+        found = stretch if found is None else found.unionByName(stretch)
+        begin = stretch.where("before IS NOT NULL").select(
+            "source_no", (F.col("room") - F.col("used")).alias("room"), F.col("before").alias("after"))
+    if found is None:
+        return rooms.select("source_no", F.array(F.struct("room", nowhere.alias("after"), nowhere.alias("before"))).alias("stretches"))
+    return found.groupBy("source_no").agg(F.collect_list(F.struct("room", "after", "before")).alias("stretches"))
+
+
+def _one_more(rows: DataFrame, rooms: DataFrame, n_sources: int) -> DataFrame:
     """Choose one more document of a source where that brings its words nearer to the target.
 
     It is the first in the order of rank that is shorter than twice the words missing.
     """
-    nearer = ~F.col("chosen") & (F.col("size") > 0) & (F.col("size") < 2 * F.col("room"))
-    first = rows.where(nearer).groupBy("source_no").agg(F.min(F.struct("rank", "id", "size", "row")).alias("first"))
-    last = first.select("source_no", F.col("first.row").alias("last_row"))
-    return rows.join(F.broadcast(last), "source_no", "left").withColumn(
-        "chosen", F.col("chosen") | F.coalesce(F.col("row") == F.col("last_row"), F.lit(False)))
+    used = rows.groupBy("source_no").agg(F.sum(F.when(F.col("chosen"), F.col("size")).otherwise(0)).alias("used"))
+    missing = rooms.join(used, "source_no").select("source_no", (F.col("room") - F.col("used")).alias("missing"))
+    nearer = rows.where(~F.col("chosen") & F.col("place").isNotNull()).join(
+        sized_broadcast(missing, n_sources), "source_no").where(F.col("size") < 2 * F.col("missing"))
+    last = nearer.groupBy("source_no").agg(F.min("place").alias("last"))
+    return rows.join(sized_broadcast(last, n_sources), "source_no", "left").withColumn(
+        "chosen", F.col("chosen") | F.coalesce(F.col("place") == F.col("last"), F.lit(False)))
 
 
 def mix_sources(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source",
                 weights: Sequence[float] = WEIGHTS, share: float = SHARE, max_repeats: int = MAX_REPEATS,
-                seed: int = 17) -> DataFrame:
+                seed: int = 17, draw_by: str | None = None) -> DataFrame:
     """How often to take each document so that the sources' words come near their targets.
 
-    A document of a source with target ``t`` and ``s`` words is wanted ``t / s`` times. The
-    whole part is certain. The rest, ``p``, is its inclusion probability in a sample of fixed
-    size in words: documents are ranked by ``(u / (1 - u)) / (p / (1 - p))`` with a number
-    ``u`` drawn from the id's hash, and taken in that order as long as they fit the words. One more is
-    taken where the source then ends nearer to its target, if above it.
-    Probabilities differ between sources and are equal within one.
+    Within a source, long documents are wanted more often than short ones (``LENGTH_POWER``),
+    none more than ``max_repeats`` times. The whole part of that number is certain. The rest,
+    ``p``, is the inclusion probability in a sample of fixed size in words: documents are ranked
+    by ``(u / (1 - u)) / (p / (1 - p))`` with a random number ``u``, and taken in that order as
+    long as they fit the words. One more is taken where the source then ends nearer to its
+    target, if above it.
+
+    ``u`` comes from a hash of the text and the column ``draw_by`` (the id, unless given), so the
+    same rows always give the same mix, however they are split into files and tasks. Of rows that
+    agree in both, any may be the one that is taken.
 
     Returns one row per input row: the id, ``size`` (words), ``source_size``, ``target`` (of
     its source), ``taken`` (words taken, repeats counted) and ``copies``. A null text has no
-    words and is copied like the others of its source only for its whole part; a null source
-    is a source of its own. The same rows always give the same mix.
+    words and is copied like the shortest of its source, only for the whole part; a null source
+    is a source of its own.
     """
     size = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
-    sizes = materialize(docs.select(F.col(id).alias("id"), F.col(source).alias("source"), size.alias("size"),
-                                    F.monotonically_increasing_id().alias("row")), "sizes")
+    sizes = materialize(docs.select(
+        F.col(id).alias("id"), F.col(source).alias("source"), size.alias("size"), F.monotonically_increasing_id().alias("row"),
+        _uniform(F.col(draw_by or id), F.col(text), F.lit(seed)).alias("u")), "sizes")
     targets = materialize(source_targets(sizes, weights, share, max_repeats), "targets")
-    same = sizes["source"].eqNullSafe(targets["source"])
-    wanted = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    rows = (
-        sizes.join(targets, same).drop("source")
-        .withColumn("copies", F.floor(wanted))
-        .withColumn("share", wanted - F.col("copies"))
-        .withColumn("u", _uniform(F.col("id"), F.lit(seed)))
-        .withColumn("rank", (F.col("u") / (1 - F.col("u"))) / (F.col("share") / (1 - F.col("share"))))
-        .withColumn("rank", F.when(F.col("share") > 0, F.col("rank")).otherwise(F.lit(float("inf"))))
-        .withColumn("cell", F.when(F.col("share") > 0, F.floor(RANK_CELLS * F.col("rank") / (1 + F.col("rank"))))
-                    .otherwise(F.floor(RANK_CELLS * F.col("u"))))
-        .withColumn("room", F.col("target") - F.col("copies") * F.col("source_size"))
-        .withColumn("chosen", F.lit(False))
-        .drop("share", "u")
-    )
-    for _ in range(FILL_PASSES):
-        rows = _fill(rows)
-    rows = _top_up(rows)
+    n_sources = targets.count()
+    odds = materialize(inclusion_odds(sizes, targets, max_repeats), "odds")
+    same = sizes["source"].eqNullSafe(odds["source"]) & (_length_class(sizes["size"]) == odds["length_class"])
+    rank = (F.col("u") / (1 - F.col("u"))) / (F.col("share") / (1 - F.col("share")))
+    drawn = (F.col("share") > 0) & (F.col("size") > 0)
+    rows = materialize(
+        sizes.join(sized_broadcast(odds, odds.count()), same)
+        .withColumn("rank", F.when(drawn, rank))
+        .select("id", "size", "source_no", "source_size", "target", "copies",
+                F.floor(RANK_CELLS * F.col("rank") / (1 + F.col("rank"))).alias("cell"),
+                F.when(drawn, F.struct("rank", "row")).alias("place")), "mixture")
+    rooms = odds.select("source_no", "room").distinct()
+    stretches = _fill(rows.where("place IS NOT NULL").select("source_no", "size", "cell", "place"), rooms, n_sources)
+    taken = F.exists("stretches", lambda x: (F.col("size") <= x["room"]) & (F.col("place") > x["after"])
+                     & (x["before"].isNull() | (F.col("place") < x["before"])))
+    chosen = rows.join(sized_broadcast(stretches, n_sources), "source_no").withColumn("chosen", F.coalesce(taken, F.lit(False)))
     copies = F.col("copies") + F.col("chosen").cast("long")
-    return rows.select(F.col("id").alias(id), "size", "source_size", "target",
-                       (F.col("size") * copies).alias("taken"), copies.alias("copies"))
+    return _one_more(chosen.drop("stretches"), rooms, n_sources).select(
+        F.col("id").alias(id), "size", "source_size", "target", (F.col("size") * copies).alias("taken"), copies.alias("copies"))
 
 
 def mix_of_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from odd_texts import no_documents, odd_documents, odd_rows
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from basketry.llm.mixture import mix_sources
+from basketry.llm.mixture import LENGTH_POWER, WORD, _uniform, mix_sources
 from basketry.llm.packing import pack_documents
 from basketry.llm.toxicity import fit_toxicity, score_toxicity
 from basketry.llm.url_rules import RULES, GlobAutomaton, Rule, judge_urls
@@ -98,6 +98,50 @@ def test_mix_takes_a_long_document_that_brings_a_source_nearer(spark):
     assert [r["taken"] for r in mix_sources(docs, share=0.2).collect()] == [0, 0]
 
 
+def plain_mix(docs, share, max_repeats, power):
+    """Words taken of one source by the same draws, one document after the other."""
+    size, target = [d["size"] for d in docs], share * sum(d["size"] for d in docs)
+    liking = [2 ** (power * (max(s, 1).bit_length() - 1)) for s in size]
+    low, high = 0.0, float(max_repeats)
+    for _ in range(200):  # the level at which the words wanted are the target
+        level = (low + high) / 2
+        low, high = (level, high) if sum(s * min(max_repeats, level * x) for s, x in zip(size, liking)) < target else (low, level)
+    wanted = [min(max_repeats, round(level * x, 9)) for x in liking]
+    copies = [int(w) for w in wanted]
+    room = target - sum(c * s for c, s in zip(copies, size))
+    drawn = [i for i, w in enumerate(wanted) if w > copies[i] and size[i]]
+    odds = lambda p: p / (1 - p)
+    drawn.sort(key=lambda i: odds(docs[i]["u"]) / odds(wanted[i] - copies[i]))
+    left = []
+    for i in drawn:
+        if size[i] <= room:
+            copies[i], room = copies[i] + 1, room - size[i]
+        else:
+            left.append(i)
+    nearer = next((i for i in left if size[i] < 2 * room), None)
+    if nearer is not None:
+        copies[nearer] += 1
+    return {d["doc_id"]: c for d, c in zip(docs, copies)}
+
+
+@pytest.mark.parametrize("share", [0.3, 0.9, 1.4, 2.0])
+def test_mix_takes_what_a_plain_search_takes(spark, share):
+    rng = random.Random(5)
+    rows = [(i, "w " * int(2 ** rng.uniform(0, 11)), "a") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).alias("size")
+    known = docs.select("doc_id", words, _uniform(F.col("doc_id"), F.col("text"), F.lit(17)).alias("u")).collect()
+    result = {r["doc_id"]: r["copies"] for r in mix_sources(docs, share=share).collect()}
+    assert result == plain_mix(known, share, 2, LENGTH_POWER)
+
+
+def test_mix_is_the_same_for_any_split_of_rows_with_equal_ids(spark):
+    rows = [(i % 7 or None, f"{i} " * (1 + i % 90), "ab"[i % 3 == 0]) for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    first, second = (sorted(map(str, mix_sources(docs.repartition(n)).collect())) for n in (1, 7))
+    assert first == second
+
+
 def test_mix_of_odd_rows(spark):
     result = mix_sources(odd_documents(spark))
     assert result.count() == len(odd_rows())
