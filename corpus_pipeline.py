@@ -67,7 +67,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources come near their target weights."""
     rows = _numbered(docs)
-    copies = mix_sources(rows, id=ROW).where("copies > 0").select(
+    copies = mix_sources(rows, id=ROW, draw_by="doc_id").where("copies > 0").select(
         F.col(f"{ROW}.position").alias("mixed_position"), F.col("copies").cast("int").alias("mixed_copies"))
     joined = rows.join(copies, rows[ROW]["position"] == copies["mixed_position"])
     repeated = joined.withColumn("mixed_copy", F.explode(F.sequence(F.lit(1), "mixed_copies")))
