@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 
 from basketry.sources.tables import read_table
 
-#: Code points before and after a span in which context words count.
+#: Code points before and after a span in which context words count, up to the next match of its kind.
 CONTEXT_CHARS = 40
 
 #: Spans need at least this score, unless their kind is always reported.
 MIN_SCORE = 0.5
 
 
+#: Spans that are compared with their neighbours in one go; a longer list would be copied too often.
+PART_SPANS = 100
+
+
 class Kind(NamedTuple):
     """One kind of personal data.
 
@@ -103,35 +107,48 @@ KINDS = (
 )
 
 
-def _located(text: Column, pattern: str) -> Column:
-    """All matches with their place, as an array of (start, end, value).
+def _running_sums(values: Column) -> Column:
+    """The sum of each value and all before it.
 
-    The pieces between the matches give the places: a match starts where the one before it
-    ended, plus the length of the piece between them.
+    Each step adds the sums that lie 1, 2, 4, ... places before, so that no list is copied once
+    per value.
     """
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.transform(F.split(text, pattern, -1), lambda x: F.length(x))
-    pairs = F.zip_with(values, F.slice(gaps, F.lit(1), F.size(values)),
-                       lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
-    start = F.struct(F.lit(0).alias("at"), F.expr("CAST(array() AS array<struct<start:int,end:int,value:string>>)").alias("found"))
+    steps = F.sequence(F.lit(0), F.floor(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int"))
 
-    def step(state: Column, pair: Column) -> Column:
-        begin = state["at"] + pair["gap"]
-        end = begin + F.length(pair["value"])
-        match = F.struct(begin.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(match)).alias("found"))
+    def step(sums: Column, k: Column) -> Column:
+        earlier = F.concat(F.array_repeat(F.lit(0), F.pow(F.lit(2), k).cast("int")), sums)
+        return F.zip_with(sums, F.slice(earlier, F.lit(1), F.size(sums)), lambda x, y: x + y)
 
-    return F.aggregate(pairs, start, step, lambda state: state["found"])
+    return F.aggregate(steps, values, step)
+
+
+def _located(text: Column, pattern: str) -> Column:
+    """All matches in order, as an array of (start, end, value, before, after).
+
+    ``before`` and ``after`` are the pieces of text between a match and its neighbours. Their
+    lengths give the places: a match starts after all pieces and matches before it.
+    """
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pieces = F.split(text, pattern, -1)
+    ends = _running_sums(F.zip_with(values, F.slice(pieces, F.lit(1), F.size(values)),
+                                    lambda value, piece: F.length(value) + F.length(piece)))
+    rows = F.arrays_zip(values.alias("value"), ends.alias("end"), F.slice(pieces, F.lit(1), F.size(values)).alias("before"),
+                        F.slice(pieces, F.lit(2), F.size(values)).alias("after"))
+    return F.transform(rows, lambda x: F.struct(
+        (x["end"] - F.length(x["value"])).alias("start"), x["end"].alias("end"), x["value"].alias("value"),
+        x["before"].alias("before"), x["after"].alias("after")))
 
 
 def _completed(text: Column, kind: Kind) -> Column:
-    """The spans of a kind that has ``whole``, as an array of (start, end, value, sure)."""
+    """The spans of a kind that has ``whole``, like those of ``_located``, with ``sure``."""
     rests = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1))
     wholes = F.zip_with(_located(text, kind.pattern), rests, lambda x, rest: F.struct(
-        x["start"].alias("start"), kind.whole(F.concat(x["value"], rest)).alias("span")))
+        x.alias("match"), kind.whole(F.concat(x["value"], rest)).alias("span")))
+    rest = lambda x: F.length(x["span"]["value"]) - F.length(x["match"]["value"])
     found = F.transform(F.filter(wholes, lambda x: x["span"].isNotNull()), lambda x: F.struct(
-        x["start"].alias("start"), (x["start"] + F.length(x["span"]["value"])).alias("end"),
-        x["span"]["value"].alias("value"), x["span"]["sure"].alias("sure")))
+        x["match"]["start"].alias("start"), (x["match"]["end"] + rest(x)).alias("end"), x["span"]["value"].alias("value"),
+        x["match"]["before"].alias("before"), F.substring(x["match"]["after"], rest(x) + 1, F.lit(CONTEXT_CHARS)).alias("after"),
+        x["span"]["sure"].alias("sure")))
 
     def step(kept: Column, x: Column) -> Column:
         last = F.try_element_at(kept, F.lit(-1))
@@ -140,14 +157,27 @@ def _completed(text: Column, kind: Kind) -> Column:
             .when(x["sure"] & ~last["sure"], F.concat(F.slice(kept, F.lit(1), F.size(kept) - 1), F.array(x)))
             .otherwise(kept))
 
-    return F.aggregate(found, F.expr("CAST(array() AS array<struct<start:int,end:int,value:string,sure:boolean>>)"), step)
+    def next_part(parts: Column, spans: Column, i: Column) -> Column:
+        # A part begins with the last span of the one before it, or with what takes its place.
+        begin = F.slice(F.element_at(parts, -1), -1, 1)
+        return F.concat(parts, F.array(F.aggregate(F.slice(spans, i * PART_SPANS + 1, PART_SPANS), begin, step)))
+
+    def joined(parts: Column) -> Column:
+        without_last = lambda x: F.slice(x, F.lit(1), F.greatest(F.size(x) - 1, F.lit(0)))
+        return F.flatten(F.transform(parts, lambda x, i: F.when(i == F.size(parts) - 1, x).otherwise(without_last(x))))
+
+    def kept(spans: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor(F.greatest(F.size(spans) - 1, F.lit(0)) / PART_SPANS).cast("int"))
+        return F.aggregate(numbers, F.array(F.slice(spans, 1, 0)), lambda parts, i: next_part(parts, spans, i), joined)
+
+    # As the one element of an array, the spans are computed once, however often they are used.
+    return F.element_at(F.transform(F.array(found), kept), 1)
 
 
 def _spans(text: Column, kind: Kind) -> Column:
     """Confirmed spans of one kind with their score."""
     nearby = lambda x: F.lower(F.concat_ws(" ",
-        F.substring(text, F.greatest(x["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(x["start"], F.lit(CONTEXT_CHARS))),
-        F.substring(text, x["end"] + 1, F.lit(CONTEXT_CHARS))))
+        F.right(x["before"], F.lit(CONTEXT_CHARS)), F.substring(x["after"], 1, CONTEXT_CHARS)))
     located = _completed(text, kind) if kind.whole else _located(text, kind.pattern)
     confirmed = F.filter(located, lambda x: kind.confirms(x["value"]))
     scored = F.transform(confirmed, lambda x: F.struct(

@@ -9,8 +9,8 @@ from pyspark.sql.types import StringType, StructType
 from basketry.session import materialize, scratch_path, sized_broadcast
 from basketry.sources.tables import read_table
 
-#: Largest number of text bytes in a shard.
-SHARD_BYTES = 8 << 20
+#: Largest number of text bytes in a shard: 100 TB make about a million folders.
+SHARD_BYTES = 128 << 20
 
 #: Hash bits added to the directory at once.
 STEP_BITS = 12
@@ -85,6 +85,21 @@ def _assign(rest: DataFrame, limit: int) -> DataFrame:
     return done
 
 
+def _place(coded: DataFrame, shards: DataFrame) -> DataFrame:
+    """Add to rows with a ``code`` the ``shard`` that it begins with.
+
+    Shards are looked up by equality, once for each length that occurs. Most shards have one of
+    two or three lengths, since hashing spreads the documents evenly.
+    """
+    lengths = shards.groupBy(F.length("shard").alias("bits")).count().orderBy("bits").collect()  # at most 61 rows
+    placed = coded.withColumn("shard", F.lit(None).cast("string"))
+    for bits, n_shards in lengths:
+        level = shards.where(F.length("shard") == bits).select(F.col("shard").alias("found"))
+        placed = placed.join(sized_broadcast(level, n_shards), _prefix(F.lit(bits)) == F.col("found"), "left")
+        placed = placed.withColumn("shard", F.coalesce("shard", "found")).drop("found")
+    return placed
+
+
 def write_shards(docs: DataFrame, path: str, id: str = "doc_id", text: str = "text", limit: int = SHARD_BYTES) -> None:
     """Write every row of ``docs`` once below ``path``, in one folder ``shard=...`` for each shard.
 
@@ -98,12 +113,7 @@ def write_shards(docs: DataFrame, path: str, id: str = "doc_id", text: str = "te
     coded.write.option("compression", "zstd").parquet(copy)
     coded = spark.read.schema(coded.schema).parquet(copy)
     shards = _assign(coded.select(F.col("doc")[id].alias("id"), "n_bytes", "code"), limit).select("shard").distinct()
-    # Shards are looked up by the first bits of the code: a short one stands for several values.
-    value = lambda fill: F.conv(F.rpad("shard", STEP_BITS, fill), 2, 10).cast("long")
-    cells = materialize(shards.select("shard", F.explode(F.sequence(value("0"), value("1"))).alias("cell")), "shard-cells")
-    same = (F.shiftrightunsigned("code", _HASH_BITS - STEP_BITS) == F.col("cell")) & F.startswith(
-        _prefix(F.lit(_HASH_BITS)), F.col("shard"))
-    placed = coded.join(sized_broadcast(cells, cells.count()), same).select("doc.*", "shard")
+    placed = _place(coded, materialize(shards, "shard-names")).select("doc.*", "shard")
     placed.repartition("shard").write.partitionBy("shard").parquet(path)
 
 

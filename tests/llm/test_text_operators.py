@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -17,7 +18,7 @@ from basketry.llm.content_sort import exact_duplicates
 from basketry.llm.personal_data import find_personal_data
 from basketry.llm.repeated_passages import drop_repeated_passages
 from basketry.llm.repetition import repetition_rules
-from basketry.llm.sharding import assign_shards, list_shards, read_shards, write_shards
+from basketry.llm.sharding import _assign, _code, _place, assign_shards, list_shards, read_shards, write_shards
 from basketry.llm.simhash import near_duplicates
 from basketry.llm.subsequence_kernel import DECAY, _codes, _norms
 from basketry.sources.tables import read_table
@@ -189,6 +190,27 @@ def test_personal_data(spark, documents):
     assert "iban:5:32" in added and "local_phone:38:52" in added
 
 
+def test_personal_data_in_texts_with_very_many_matches(spark):
+    # Made-up addresses; the time must not grow with the square of their number.
+    kinds = ["a{}@b.example ", "10.0.{}.1 ", "+1 255 555 {:04} call ", "BE68 5390 0754 7034 x{} "]
+    texts = ["".join(kind.format(i % 250) for i in range(20_000)) for kind in kinds]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    begin = time.monotonic()
+    rows = find_personal_data(docs).orderBy("doc_id").collect()
+    assert time.monotonic() - begin < 60
+    for row, text in zip(rows, texts):
+        assert row["base_sha256"] == hashlib.sha256(",".join(plain_spans(text)).encode()).hexdigest()
+    assert sum(x["kind"] == "iban" for x in rows[3]["findings"]) == 20_000
+
+
+def test_context_words_raise_the_score(spark):
+    # Made-up numbers: only those with a whole word for a telephone within 40 characters are reported.
+    lines = ["call (255) 555-8013", "(255) 555-8013 is my mobile", "(255) 555-8013", "call" + " " * 40 + "(255) 555-8013",
+             "call" + " " * 35 + "(255) 555-8013"]
+    found = find_personal_data(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).orderBy("doc_id")
+    assert [bool(r["spans"]) for r in found.collect()] == [True, True, False, False, True]
+
+
 def test_account_numbers_before_other_capitals_and_digits(spark):
     # Example numbers with valid checksums in made-up payment lines.
     belgian, second, german = "BE68 5390 0754 7034", "BE71 0961 2345 6769", "DE89 3704 0044 0532 013000"
@@ -220,6 +242,15 @@ def test_shards_fit_their_limit(documents):
         assert not shard or sum(sum(x) for (s, _, _), x in sums.items() if s.startswith(shard[:-1])) > 20_000
 
 
+def test_rows_find_their_shard_among_thousands(spark):
+    coded = spark.range(20_000).select("id", F.lit(10).cast("long").alias("n_bytes"), _code(F.col("id")).alias("code"))
+    shards = _assign(coded, 30).select("shard").distinct()
+    placed = _place(coded, shards).select(F.lpad(F.bin("code"), 60, "0"), "shard").collect()
+    held = Counter(shard for _, shard in placed)
+    assert len(placed) == 20_000 and all(code.startswith(shard) for code, shard in placed)
+    assert len(held) == shards.count() > 4096 and max(held.values()) <= 3
+
+
 @pytest.mark.parametrize("limit", [20_000, 1 << 30])
 def test_written_shards_hold_every_row_once(spark, scratch, limit):
     rows = [*odd_rows(), *[(id, f"{i % 40} " * 200, None, "a", i, None, None) for i in range(400) for id in (None, 7, i)]]
