@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from basketry.plans.chance import RandomTables, chance_of_more
-from basketry.plans.histories import frequent_sequences
+from basketry.plans.histories import frequent_sequences, half_equal_sets, likely_pairs
 from basketry.plans.prices import SHARES, price_spans, summarize_prices
 
 
@@ -38,6 +38,23 @@ def test_sequences(spark):
     assert {tuple(r["items"]): r["support"] for r in found} == want and len(found) == len(want)
 
 
+def test_half_equal_sets(spark):
+    """Few pairs are stored for comparison, though most sets share an item with many others."""
+    rng = random.Random(5)
+    sets = [set(rng.sample(range(60), rng.randrange(5, 16))) for _ in range(600)]
+    for i in range(0, 600, 6):  # near copies of the set before, some just at the limit
+        sets[i + 1] = set(list(sets[i])[: rng.randrange(len(sets[i]) // 2, len(sets[i]) + 1)]) | {100 + i}
+    sets.append(set(range(130)))
+    sets.append(set(range(65)))
+    want = {(a, b): (len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a in range(len(sets)) for b in range(a)
+            if 2 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b])}
+    assert (601, 600) in want
+    rows = spark.createDataFrame([(i, sorted(s)) for i, s in enumerate(sets)], "id bigint, items array<bigint>")
+    found = half_equal_sets(rows).collect()
+    assert {(r["b"], r["a"]): (r["n_common"], r["n_joint"]) for r in found} == want and len(found) == len(want)
+    assert likely_pairs(rows).count() < 3 * len(want) + 600
+
+
 def test_price_summaries_keep_ranks(spark):
     rng = random.Random(2)
     day = datetime.date(2025, 3, 1)
