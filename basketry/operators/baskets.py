@@ -46,6 +46,17 @@ def build_baskets(rows: DataFrame, keys: Sequence[str], item: str = "item", item
     return pairs.select(*keys, repeated.alias(items))
 
 
+def number_groups(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """``rows`` with a whole number ``name`` for each combination of ``keys``, in place of these.
+
+    For keys that are long texts: what follows then moves eight bytes a row instead. Rows that
+    are already dealt out by ``keys`` are not moved. The numbers differ from run to run, so the
+    result has to be written before it is used twice.
+    """
+    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+    return numbered.withColumn(name, F.min("_row").over(Window.partitionBy(*keys))).drop("_row", *keys)
+
+
 def dedupe_baskets(baskets: DataFrame, items: str = "items") -> DataFrame:
     """Per-basket DISTINCT in ascending order; a row-local step with no shuffle."""
     return baskets.withColumn(items, canonical(F.col(items)))
