@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.functions import relative_support
-from basketry.operators.baskets import build_baskets
+from basketry.operators.baskets import build_baskets, number_groups
 from basketry.operators.components import component_roots
 from basketry.operators.support import candidate_support, item_support
 from basketry.plans.miner import MiningResult, fold_baskets
@@ -80,34 +80,35 @@ def bought_next(spark: SparkSession, folder: str) -> DataFrame:
     """
     rows = purchases(spark, folder).where(F.col("t_dat").isNotNull())
     day = F.datediff("t_dat", F.lit("1970-01-01").cast("date"))
-    visits = materialize(
-        rows.select("customer_id", "article_id", day.alias("day"))
+    visits = (
+        rows.select("customer_id", "article_id", day.alias("day")).repartition("customer_id")
         .groupBy("customer_id", "article_id", F.floor(F.col("day") / RETURN_DAYS).alias("period"))
-        .agg(F.min("day").alias("first"), F.max("day").alias("last")), "visits")
-    buyers = visits.groupBy("article_id").agg(F.count_distinct("customer_id").alias("buyers"))
-    lowest = visits.agg(relative_support(F.count_distinct("customer_id"), HISTORY_DIVISOR)).first()[0]
+        .agg(F.min("day").alias("first"), F.max("day").alias("last")))
+    visits = materialize(number_groups(visits, ["customer_id"], "customer"), "visits")
+    buyers = visits.groupBy("article_id").agg(F.count_distinct("customer").alias("buyers"))
+    lowest = visits.agg(relative_support(F.count_distinct("customer"), HISTORY_DIVISOR)).first()[0]
     buyers = materialize(buyers.where(F.col("buyers") >= lowest), "buyers")
     known = sized_broadcast(buyers.select("article_id"), buyers.count())
     visits = visits.join(known, "article_id", "left_semi")
 
     # Customers with very many articles in a period are dealt out over several keys.
-    period = Window.partitionBy("customer_id", "period")
+    period = Window.partitionBy("customer", "period")
     parts = F.ceil(F.count(F.lit(1)).over(period) / ARTICLES_PER_TASK).cast("int")
     later = visits.withColumn("parts", parts).select(
-        "customer_id", F.col("article_id").alias("next_item"), F.col("first").alias("next_first"),
+        "customer", F.col("article_id").alias("next_item"), F.col("first").alias("next_first"),
         F.col("last").alias("next_last"), F.col("period").alias("next_period"),
         F.pmod(F.hash("article_id"), "parts").alias("part"), "parts")
-    spread = later.select("customer_id", F.col("next_period"), "parts").distinct()
-    before = visits.select("customer_id", F.col("article_id").alias("first_item"), "first", "last", "period",
+    spread = later.select("customer", F.col("next_period"), "parts").distinct()
+    before = visits.select("customer", F.col("article_id").alias("first_item"), "first", "last", "period",
                            F.explode(F.array("period", F.col("period") + 1)).alias("next_period"))
-    before = before.join(spread, ["customer_id", "next_period"]).withColumn(
+    before = before.join(spread, ["customer", "next_period"]).withColumn(
         "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
     same = F.col("period") == F.col("next_period")
     follows = F.when(same, F.col("first") < F.col("next_last")).otherwise(
         F.col("next_first") - F.col("last") <= RETURN_DAYS)
-    pairs = before.join(later.drop("parts"), ["customer_id", "next_period", "part"]).where(
+    pairs = before.join(later.drop("parts"), ["customer", "next_period", "part"]).where(
         follows & (F.col("first_item") != F.col("next_item")))
-    counted = pairs.select("customer_id", "first_item", "next_item").distinct().groupBy("first_item", "next_item").agg(
+    counted = pairs.select("customer", "first_item", "next_item").distinct().groupBy("first_item", "next_item").agg(
         F.count(F.lit(1)).alias("support")).where(F.col("support") >= lowest)
     return counted.join(buyers.withColumnRenamed("article_id", "first_item"), "first_item").select(
         "first_item", "next_item", "support", (F.col("support") / F.col("buyers")).alias("confidence"))

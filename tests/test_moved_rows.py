@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry.operators.baskets import number_groups
-from basketry.plans import histories
+from basketry.plans import histories, partners
 
 
 @pytest.fixture()
@@ -54,3 +54,7 @@ def written_texts(monkeypatch, module, job, spark, folder) -> list[str]:
 
 def test_visit_sequences_number_customers(spark, shop, monkeypatch):
     assert written_texts(monkeypatch, histories, histories.visit_sequences, spark, shop) == []
+
+
+def test_bought_next_numbers_customers(spark, shop, monkeypatch):
+    assert written_texts(monkeypatch, partners, partners.bought_next, spark, shop) == []
