@@ -143,17 +143,24 @@ def recommend_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Up to twelve new articles for each customer, from what is bought together with theirs.
 
     An article's score is the largest confidence of a rule that leads to it from an article the
-    customer has. Equal scores are ordered by article. The best score per customer and article is
-    taken before the articles already bought are removed, so each is looked up once.
+    customer has. Equal scores are ordered by article. An article that the customer has leads to
+    itself too, which marks it as bought. So a customer's articles are brought together once, and
+    all that follows from them is found where they are.
     """
     rows = purchases(spark, folder)
     rules = _both_ways(_pairs(mine_day_baskets(rows, "article_id", day_threshold, max_k=2))).select(
         F.col("antecedent").alias("article_id"), "consequent", (F.col("support") / F.col("n_before")).alias("score"))
     rules = materialize(rules, "rules")
-    owned = materialize(rows.select("customer_id", "article_id").distinct(), "owned")
-    scored = owned.join(sized_broadcast(rules, rules.count()), "article_id").groupBy(
-        "customer_id", F.col("consequent").alias("article_id")).agg(F.max("score").alias("score"))
-    new = scored.join(owned, ["customer_id", "article_id"], "left_anti")
+    # Rules lead both ways, so every article that can be recommended is an antecedent too.
+    itself = rules.select("article_id", F.col("article_id").alias("consequent"), F.lit(0.0).alias("score"),
+                          F.lit(True).alias("bought")).distinct()
+    steps = materialize(rules.withColumn("bought", F.lit(False)).unionByName(itself), "steps")
+    owned = rows.groupBy("customer_id").agg(F.collect_set("article_id").alias("items")).select(
+        "customer_id", F.explode("items").alias("article_id"))
+    scored = owned.join(sized_broadcast(steps, steps.count()), "article_id").groupBy(
+        "customer_id", F.col("consequent").alias("article_id")).agg(
+        F.max("score").alias("score"), F.max("bought").alias("bought"))
+    new = scored.where(~F.col("bought"))
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "article_id")
     return new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= RECOMMENDED).select(
         "customer_id", "rank", "article_id", "score")

@@ -58,3 +58,8 @@ def test_visit_sequences_number_customers(spark, shop, monkeypatch):
 
 def test_bought_next_numbers_customers(spark, shop, monkeypatch):
     assert written_texts(monkeypatch, partners, partners.bought_next, spark, shop) == []
+
+
+def test_recommendations_are_found_where_the_articles_are(spark, shop, capsys):
+    found = partners.recommend_articles(spark, shop)
+    assert found.count() and moves(found, capsys) == 1
