@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.functions import relative_support
-from basketry.operators.baskets import build_baskets, number_groups
+from basketry.operators.baskets import build_baskets, expand_subsets, number_groups
 from basketry.operators.components import component_roots
 from basketry.operators.support import candidate_support, item_support
 from basketry.plans.miner import MiningResult, fold_baskets
@@ -171,28 +171,41 @@ def seldom_together(spark: SparkSession, folder: str) -> DataFrame:
 
     Likely substitutes, which need not be promoted together. Pairs that no basket holds count too,
     so they cannot come from the baskets. Articles are sorted into bands by the binary length of
-    their support, and joined only with those bands that can make up the expected support.
+    their support, and joined only with those bands that can make up the expected support. In the
+    baskets each article carries its support, so that only pairs that sell well enough are counted.
     """
     baskets = materialize(fold_baskets(build_baskets(purchases(spark, folder), BASKET_KEY, item="article_id", distinct=True)), "baskets")
     total = int(baskets.agg(F.sum("w")).first()[0] or 0)
     least = LEAST_EXPECTED * total
     single = item_support(baskets, weight="w").withColumn("band", F.length(F.bin("support")))
     single = materialize(single, "single")
-    highest = single.agg(F.max("band")).first()[0] or 0
+    most, highest = single.agg(F.max("support"), F.max("band")).first()
+    most, highest = most or 0, highest or 0
     part = F.pmod(F.xxhash64("item"), F.lit(PARTNER_PARTS)).cast("int")
-    exact = lambda c: F.col(c).cast("decimal(18,0)")
+    # Decimals are slow, and needed only if a product can exceed 64 bits.
+    whole = "bigint" if 2 * total * total < 2**63 else "decimal(18,0)"
+    exact = lambda c: (F.col(c) if isinstance(c, str) else c).cast(whole)
+    expected_enough = lambda product: product >= F.lit(least).cast("decimal(38,0)" if whole != "bigint" else whole)
     # A product of two supports has at most as many binary digits as both together.
     lowest = F.greatest(F.lit(1), F.lit(least.bit_length()) - F.col("band"))
     first = single.where(lowest <= highest).select(
         F.col("item").alias("a"), F.col("support").alias("of_a"), F.explode(F.sequence(lowest, F.lit(highest))).alias("band"))
     first = first.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTNER_PARTS - 1))))
     second = single.select(F.col("item").alias("b"), F.col("support").alias("of_b"), "band", part.alias("part"))
-    pairs = first.join(second, ["band", "part"]).where(
-        (F.col("a") < F.col("b")) & (exact("of_a") * exact("of_b") >= F.lit(least).cast("decimal(38,0)")))
-    pairs = materialize(pairs.select(F.array("a", "b").alias("items"), (exact("of_a") * exact("of_b")).alias("product")), "pairs")
-    together = candidate_support(baskets, pairs.select("items"), 2, weight="w")
+    product = exact("of_a") * exact("of_b")
+    pairs = first.join(second, ["band", "part"]).where((F.col("a") < F.col("b")) & expected_enough(product)).select(
+        "a", "b", product.alias("product"))
+
+    likely = materialize(single.where(expected_enough(exact("support") * exact(F.lit(most)))).select("item", "support"), "likely")
+    entries = baskets.withColumn("basket", F.monotonically_increasing_id()).select("basket", "w", F.explode("items").alias("item"))
+    entries = entries.join(sized_broadcast(likely, likely.count()), "item").groupBy("basket").agg(
+        F.collect_list(F.struct("item", "support")).alias("items"), F.max("w").alias("w"))
+    of = lambda place, name: F.element_at("items", place)[name]
+    met = expand_subsets(entries, 2, keep=["w"]).where(expected_enough(exact(of(1, "support")) * exact(of(2, "support"))))
+    together = met.groupBy(of(1, "item").alias("a"), of(2, "item").alias("b")).agg(F.sum("w").alias("support"))
+
     support = F.coalesce("support", F.lit(0)).cast("bigint")
-    found = pairs.join(together, "items", "left").withColumn("support", support)
-    return found.where(exact("support") * F.lit(2 * total).cast("decimal(18,0)") <= F.col("product")).select(
-        F.element_at("items", 1).alias("article_a"), F.element_at("items", 2).alias("article_b"), "support",
+    found = pairs.join(together, ["a", "b"], "left").withColumn("support", support)
+    return found.where(exact("support") * exact(F.lit(2 * total)) <= F.col("product")).select(
+        F.col("a").alias("article_a"), F.col("b").alias("article_b"), "support",
         (F.col("product").cast("double") / F.lit(float(total))).alias("expected"))

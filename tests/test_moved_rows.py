@@ -63,3 +63,9 @@ def test_bought_next_numbers_customers(spark, shop, monkeypatch):
 def test_recommendations_are_found_where_the_articles_are(spark, shop, capsys):
     found = partners.recommend_articles(spark, shop)
     assert found.count() and moves(found, capsys) == 1
+
+
+def test_baskets_are_not_compared_with_whole_partner_lists(spark, shop, capsys):
+    found = partners.seldom_together(spark, shop)
+    found.explain()
+    assert found.count() and "array_intersect" not in capsys.readouterr().out
