@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry.operators.baskets import number_groups
-from basketry.plans import histories, partners
+from basketry.plans import histories, partners, prices
 
 
 @pytest.fixture()
@@ -69,3 +69,7 @@ def test_baskets_are_not_compared_with_whole_partner_lists(spark, shop, capsys):
     found = partners.seldom_together(spark, shop)
     found.explain()
     assert found.count() and "array_intersect" not in capsys.readouterr().out
+
+
+def test_valuable_itemsets_number_baskets(spark, shop, monkeypatch):
+    assert written_texts(monkeypatch, prices, prices.valuable_itemsets, spark, shop) == []
