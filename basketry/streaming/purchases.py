@@ -5,11 +5,14 @@ files arriving in ``ingested_at`` order. Rows with a null customer or article ar
 
 Lateness is a rule on each row: a row is *late* when it is loaded at or after midnight of
 its day plus :data:`LATE_AFTER_DAYS` days; late rows go to a side output and change no
-result. On-time rows are aggregated with a watermark of :data:`LATE_AFTER_DAYS` days on
-the purchase day. Because a row is never loaded before its own day, the watermark (the
-latest day seen minus 15 days) is always older than the day of any on-time row still to
-come, so a day is closed, emitted and dropped from the state only once no on-time row can
-arrive for it, and the watermark never drops an on-time row.
+result.
+
+Day baskets and daily pairs close a day once the newest purchase day and the newest loading
+day are both :data:`LATE_AFTER_DAYS` days past it: whatever is loaded for it from then on is
+late. A batch closes its days itself (:func:`start_closing_days`), so only the rows of days
+that are still open after it are kept, as files. The other queries deduplicate with a
+watermark of the same length on the purchase day. Because a row is never loaded before its
+own day, that watermark never drops an on-time row.
 
 Every query keeps its progress and state in its checkpoint folder, so a query restarted
 after a stop resumes from the last committed micro-batch without losing or doubling rows.
@@ -24,17 +27,20 @@ read in full.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from basketry.operators.baskets import build_baskets, expand_subsets
+from basketry.operators.baskets import build_baskets, expand_subsets, filter_basket_size
 from basketry.operators.support import item_support, keep_frequent_members
 from basketry.plans.purchases import BASKET_KEY, day_threshold, mine_day_baskets
-from basketry.sources.tables import path_exists
+from basketry.session import scratch_path
+from basketry.sources.tables import file_system, path_exists
 
 #: Files are read however old they are; by default the file source skips those a week older
 #: than the newest.
@@ -80,25 +86,6 @@ def late_rows(rows: DataFrame) -> DataFrame:
     return rows.where(_usable(rows) & is_late(rows))
 
 
-def closed_day_baskets(rows: DataFrame, distinct: bool = False) -> DataFrame:
-    """Baskets of on-time rows, emitted in append mode once their day is closed.
-
-    With ``distinct=False`` every on-time row is an item (repeats kept), otherwise the
-    basket is its distinct articles. The state holds the open days only.
-    """
-    on_time = on_time_rows(rows).withWatermark("day_ts", f"{LATE_AFTER_DAYS} days")
-    # First a count per (day, customer, article), whose state spreads one large basket over
-    # tasks by article; then the closed counts of each basket are collected.
-    counted = on_time.groupBy("day_ts", "customer_id", "article_id").agg(F.count(F.lit(1)).alias("_n"))
-    pairs = counted.groupBy("day_ts", "customer_id").agg(
-        F.array_sort(F.collect_list(F.struct("article_id", "_n"))).alias("_c"))
-    if distinct:
-        items = F.transform("_c", lambda p: p["article_id"])
-    else:
-        items = F.flatten(F.transform("_c", lambda p: F.array_repeat(p["article_id"], p["_n"].cast("int"))))
-    return pairs.select(F.to_date("day_ts").alias("t_dat"), "customer_id", items.alias("items"))
-
-
 def _start(writer, checkpoint: str, trigger_once: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="0 seconds")
@@ -119,6 +106,82 @@ def write_batch_once(df: DataFrame, path: str, partition_by: tuple[str, ...] = (
     writer.parquet(path)
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the running query has written itself."""
+    file_system(spark, path).delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path), True)
+
+
+def _after(day: date | None) -> Column:
+    return F.lit(True) if day is None else F.col("t_dat") > F.lit(day)
+
+
+def _held_rows(spark: SparkSession, folder: str, before: int, last: date | None) -> dict[int, tuple[str, date]]:
+    """The folders with rows of open days that the batches before ``before`` left, and their newest day."""
+    if not path_exists(spark, folder):
+        return {}
+    kept = spark.read.schema("t_dat date, run string, batch_id int").parquet(folder).where(F.col("batch_id") < before)
+    held = {}
+    for row in kept.where(_after(last)).groupBy("run", "batch_id").agg(F.max("t_dat").alias("newest")).collect():
+        path = f"{folder}/run={row['run']}/batch_id={row['batch_id']}"
+        if path_exists(spark, f"{path}/_SUCCESS"):
+            held[row["batch_id"]] = (path, row["newest"])
+    return held
+
+
+def start_closing_days(rows: DataFrame, out: str, closed: str, emit: Callable[[DataFrame, int], None],
+                       checkpoint: str, trigger_once: bool = False) -> StreamingQuery:
+    """Hand the on-time rows of each day to ``emit(rows, batch_id)`` once, in the batch that closes the day.
+
+    ``rows`` of ``emit`` are ``(t_dat, customer_id, article_id)``, repeats kept. It has to write
+    to ``out/<closed>/batch_id=<id>`` last, with a row for each closed day: a restarted query
+    reads there how far it came.
+
+    Rows of days that stay open are written once, to ``out/open``, and read again by the batch
+    that closes their day. Their folder is removed when all its days are closed; folders that
+    an earlier run of the query left are not read again, but stay.
+    """
+    spark = rows.sparkSession
+    run = uuid.uuid4().hex
+    last: date | None = None
+    held: dict[int, tuple[str, date]] | None = None
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        nonlocal last, held
+        if held is None:
+            if path_exists(spark, f"{out}/{closed}"):
+                done = spark.read.schema("t_dat date, batch_id int").parquet(f"{out}/{closed}")
+                last = _last_closed_day(done.where(F.col("batch_id") < batch_id))
+            held = _held_rows(spark, f"{out}/open", batch_id, last)
+        newest, loaded = batch.agg(F.max("t_dat"), F.max(F.to_date("ingested_at"))).first()
+        through = last
+        if newest is not None:
+            reached = min(newest, loaded) - timedelta(days=LATE_AFTER_DAYS)
+            through = reached if last is None else max(last, reached)
+        fresh = batch.select(*BASKET_KEY, "article_id").where(_after(last))
+        closing = fresh
+        if held and through != last:
+            closing = fresh.unionByName(spark.read.schema(fresh.schema).parquet(*(path for path, _ in held.values())))
+        emit(closing.where(_after(last) & ~_after(through)), batch_id)
+        if newest is not None:
+            path = f"{out}/open/run={run}/batch_id={batch_id}"
+            fresh.where(_after(through)).write.parquet(path)
+            held[batch_id] = (path, newest)
+        last = through
+        for key, (path, newest_held) in list(held.items()):
+            if last is not None and newest_held <= last:
+                del held[key]
+                if f"/run={run}/" in path:
+                    _remove(spark, path)
+
+    on_time = rows.where(_usable(rows) & ~is_late(rows)).select(*BASKET_KEY, "article_id", "ingested_at")
+    return _start(on_time.writeStream.foreachBatch(write), checkpoint, trigger_once)
+
+
 def _per_batch_sink(folder: str, build: Callable[[DataFrame, int], DataFrame]):
     """A ``foreachBatch`` function writing ``build(batch, id)`` to ``folder/batch_id=<id>``."""
 
@@ -133,12 +196,15 @@ def _per_batch_sink(folder: str, build: Callable[[DataFrame, int], DataFrame]):
 def start_day_baskets(rows: DataFrame, out: str, checkpoint: str, trigger_once: bool = False) -> list[StreamingQuery]:
     """Write closed day baskets to ``out/baskets`` and late rows to ``out/late``.
 
-    Both are Parquet file sinks, whose commit log makes the output exactly once.
+    An item is an on-time row, repeats kept. The late rows go to a Parquet file sink.
     """
-    baskets = closed_day_baskets(rows).writeStream.format("parquet").outputMode("append").option(
-        "path", f"{out}/baskets")
+
+    def write(closed: DataFrame, batch_id: int) -> None:
+        write_batch_once(build_baskets(closed, BASKET_KEY, item="article_id"), f"{out}/baskets/batch_id={batch_id}")
+
     late = late_rows(rows).writeStream.format("parquet").outputMode("append").option("path", f"{out}/late")
-    return [_start(baskets, f"{checkpoint}/baskets", trigger_once), _start(late, f"{checkpoint}/late", trigger_once)]
+    return [start_closing_days(rows, out, "baskets", write, f"{checkpoint}/baskets", trigger_once),
+            _start(late, f"{checkpoint}/late", trigger_once)]
 
 
 def _last_closed_day(closed_days: DataFrame):
@@ -156,7 +222,7 @@ def finish_day_baskets(spark: SparkSession, out: str, source: DataFrame) -> Data
     Days close in order, so the open days are those after the last emitted day; only
     their rows are read from the source (a filter the Parquet scan pushes down).
     """
-    emitted = spark.read.parquet(f"{out}/baskets")
+    emitted = spark.read.parquet(f"{out}/baskets").dropDuplicates(BASKET_KEY)
     rest = build_baskets(_open_rows(source, _last_closed_day(emitted)), BASKET_KEY, item="article_id")
     return emitted.select(*BASKET_KEY, "items").unionByName(rest.select(*BASKET_KEY, "items"))
 
@@ -190,13 +256,27 @@ def current_item_support(spark: SparkSession, out: str) -> DataFrame:
 
 # Daily pairs --------------------------------------------------------------------------
 
-def day_pairs(baskets: DataFrame, min_support: int = DAILY_PAIR_MIN_SUPPORT) -> DataFrame:
+def _numbered_baskets(rows: DataFrame, work: str) -> DataFrame:
+    """``(t_dat, basket, items)``: the distinct articles of each basket, which has a number for its customer.
+
+    The table is written below ``work``, since it is read several times, and later steps move eight bytes a
+    row instead of the customer's id.
+    """
+    baskets = build_baskets(rows, BASKET_KEY, item="article_id", distinct=True)
+    return _written(baskets.select("t_dat", F.monotonically_increasing_id().alias("basket"), "items"), f"{work}/baskets")
+
+
+def day_pairs(baskets: DataFrame, work: str, min_support: int = DAILY_PAIR_MIN_SUPPORT) -> DataFrame:
     """``(t_dat, items=[a, b], support)`` for pairs in at least ``min_support`` baskets of a day.
 
-    Articles in fewer of the day's baskets are dropped before any pair is formed.
+    ``baskets`` are ``(t_dat, basket, items)``. Only baskets of two and more articles hold pairs;
+    articles in fewer than ``min_support`` of these on a day are dropped before any pair is formed.
     """
-    singles = item_support(baskets, by=["t_dat"]).where(F.col("support") >= min_support)
-    kept = keep_frequent_members(baskets, singles, keep=BASKET_KEY, by=["t_dat"])
+    several = filter_basket_size(baskets, 2)
+    singles = item_support(several, by=["t_dat"]).where(F.col("support") >= min_support)
+    kept = keep_frequent_members(several, singles, keep=["t_dat", "basket"], by=["t_dat"])
+    # Written once, below ``work``: small and large baskets are expanded apart, and each would trim them anew.
+    kept = _written(filter_basket_size(kept, 2).select("t_dat", "items"), f"{work}/members")
     pairs = expand_subsets(kept, 2, keep=["t_dat"])
     counts = pairs.groupBy("t_dat", "items").agg(F.count(F.lit(1)).alias("support"))
     return counts.where(F.col("support") >= min_support)
@@ -205,28 +285,30 @@ def day_pairs(baskets: DataFrame, min_support: int = DAILY_PAIR_MIN_SUPPORT) ->
 def start_daily_pairs(rows: DataFrame, out: str, checkpoint: str, trigger_once: bool = False) -> StreamingQuery:
     """Emit each day's frequent pairs once, in the batch in which the day closes.
 
-    All baskets of a day close together (they share its event time), so one batch holds
-    the whole day. Each batch writes its pairs to ``out/pairs`` and the days it closed,
-    with their basket counts, to ``out/days``; the basket state of those days is dropped.
+    Each batch writes its pairs to ``out/pairs`` and the days it closed, with their basket
+    counts, to ``out/days``; the rows of those days are then dropped.
     """
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch_once(day_pairs(batch), f"{out}/pairs/batch_id={batch_id}")
-        days = batch.groupBy("t_dat").agg(F.count(F.lit(1)).alias("n_baskets"))
+    spark = rows.sparkSession
+
+    def write(closed: DataFrame, batch_id: int) -> None:
+        work = scratch_path(spark, "closed-days")
+        baskets = _numbered_baskets(closed, work)
+        write_batch_once(day_pairs(baskets, work), f"{out}/pairs/batch_id={batch_id}")
+        days = baskets.groupBy("t_dat").agg(F.count(F.lit(1)).alias("n_baskets"))
         write_batch_once(days, f"{out}/days/batch_id={batch_id}")
-        batch.unpersist()
+        _remove(spark, work)
 
-    writer = closed_day_baskets(rows, distinct=True).writeStream.outputMode("append").foreachBatch(write)
-    return _start(writer, checkpoint, trigger_once)
+    return start_closing_days(rows, out, "days", write, checkpoint, trigger_once)
 
 
 def finish_daily_pairs(spark: SparkSession, out: str, source: DataFrame) -> DataFrame:
     """The emitted daily pairs plus those of the days still open at the end of a replay."""
     emitted = spark.read.parquet(f"{out}/pairs").select("t_dat", "items", "support").dropDuplicates(["t_dat", "items"])
     last = _last_closed_day(spark.read.parquet(f"{out}/days"))
-    open_baskets = build_baskets(_open_rows(source, last), BASKET_KEY, item="article_id", distinct=True)
-    return emitted.unionByName(day_pairs(open_baskets).select("t_dat", "items", "support"))
+    work = scratch_path(spark, "open-days")
+    open_baskets = _numbered_baskets(_open_rows(source, last), work)
+    return emitted.unionByName(day_pairs(open_baskets, work).select("t_dat", "items", "support"))
 
 
 # Recent window ------------------------------------------------------------------------
